@@ -80,16 +80,23 @@ def merge_groups(
     Each valid time keeps its first delivery, chosen over all rows of that time;
     a side without the cell gives NULLs.  ``box`` limits the cells (pushed to the
     Parquet scans) but not the choice of delivery.
+
+    The three sides are stacked and grouped on the key instead of being joined
+    twice: one shuffle of the narrow, already de-duplicated rows, with a partial
+    aggregate on the map side.  Each side holds a key at most once, so ``max``
+    just picks that side's value; NaN becomes NULL first.
     """
     key = ["delivery", *GRID_KEY]
     winners = first_delivery(instant, accum, maximum)
     where = in_box(box) if box is not None else F.lit(True)
     sides = [
-        keep_first_delivery(t.filter(where).select(*key, *cols), winners)
+        keep_first_delivery(
+            t.filter(where).select(*key, *[finite(c).alias(c) for c in cols]), winners
+        )
         for t, cols in ((instant, INSTANT_VALUES), (accum, ACCUM_VALUES), (maximum, MAX_VALUES))
     ]
-    merged = sides[0].join(sides[1], key, "full").join(sides[2], key, "full")
-    return merged.select(*key, *[finite(c).alias(c) for c in INSTANT_VALUES + ACCUM_VALUES + MAX_VALUES])
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    return stacked.groupBy(*key).agg(*[F.max(c).alias(c) for c in RAW_VALUES])
 
 
 def quantize(merged: DataFrame, product: F.Column) -> DataFrame:
@@ -108,16 +115,17 @@ def complete_days(merged: DataFrame, columns: list[str]) -> DataFrame:
     """UTC days whose box holds 24 hours times all its points with no missing raw value.
 
     ``merged`` holds one row per grid cell (after delivery de-duplication).  The
-    point count is one scalar aggregate; the per-day aggregate is partial on the
-    map side.  Returns ``day, rows, missing, expected, passed`` per day seen.
+    point count is a scalar subquery; the per-day aggregate is partial on the map
+    side, so no day is ever gathered into one task.  Returns
+    ``day, rows, missing, expected, passed``.
     """
-    points = merged.select("latitude", "longitude").distinct().count()
+    points = merged.select("latitude", "longitude").distinct().agg(F.count("*")).scalar()
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
     per_day = merged.groupBy(F.to_date("valid_time").alias("day")).agg(
         F.count("*").alias("rows"),
         F.count_if(any_null).alias("missing"),
     )
-    expected = F.lit(points * 24).cast("bigint")
+    expected = (points * F.lit(24)).cast("bigint")
     return per_day.select(
         "day",
         "rows",

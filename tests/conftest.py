@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+os.environ["TZ"] = "UTC"
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
@@ -42,3 +46,14 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def roots(sf_mid, sf_odd) -> list[str]:
+    """The tables every reference comparison runs on: a regular and an odd copy."""
+    return [sf_mid, sf_odd]
