@@ -61,7 +61,7 @@ SNAPSHOT_PATTERN = r"(\d{8}T\d{6})-(\d{2})"  # yyyyMMddTHHmmss-GG
 HOUR_PATTERN = r"(\d{4}-\d{2}-\d{2}T\d{2})"  # yyyy-MM-ddTHH
 REGION_DAY_PATTERN = r"(?:CONUS|TX)_(\d{4}_\d{2}_\d{2})"  # CONUS_yyyy_MM_dd, TX_yyyy_MM_dd
 DAY_PATTERN = r"(\d{8})"  # yyyyMMdd
-DASHED_DAY_PATTERN = r"(\d{4})[-_](\d{2})[-_](\d{2})"  # yyyy-MM-dd or yyyy_MM_dd
+DASHED_DAY_PATTERN = r"(\d{4})([-_])(\d{2})\2(\d{2})"  # yyyy-MM-dd or yyyy_MM_dd
 
 
 def _parse(text: Column, fmt: str) -> Column:
@@ -109,8 +109,8 @@ def name_date(name: str | Column, dashed: bool = True) -> Column:
     if dashed:
         joined = F.concat(
             F.regexp_extract(n, DASHED_DAY_PATTERN, 1),
-            F.regexp_extract(n, DASHED_DAY_PATTERN, 2),
             F.regexp_extract(n, DASHED_DAY_PATTERN, 3),
+            F.regexp_extract(n, DASHED_DAY_PATTERN, 4),
         )
         out = out.when(joined != "", F.to_date(_parse(joined, "yyyyMMdd")))
     return out
