@@ -111,3 +111,24 @@ def index_axes(rows: DataFrame) -> DataFrame:
         "latitude",
     )
     return time_axis.unionByName(point_axis)
+
+
+def product_figures(rows: DataFrame) -> DataFrame:
+    """Per daily product: distinct snapshot times, distinct points, filled cells and last landing.
+
+    ``filled`` counts distinct (time, point) cells that keep values after ``clean``.
+    """
+    placed = with_position(rows).filter(F.col("product").isNotNull())
+    seen = placed.groupBy("product").agg(
+        F.count_distinct("valid_time").alias("times"),
+        F.count_distinct("longitude", "latitude").alias("points"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    filled = (
+        clean(rows)
+        .groupBy("product")
+        .agg(F.count_distinct("valid_time", "longitude", "latitude").alias("filled"))
+    )
+    return seen.join(filled, "product", "left").select(
+        "product", "times", "points", F.coalesce("filled", F.lit(0)).alias("filled"), "last_landed"
+    )
