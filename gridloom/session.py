@@ -44,3 +44,32 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, for one job's output."""
     return os.path.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (``mapInArrow``) need the package there.
+    When it is not installed on the cluster, a zip of it is placed in the
+    shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_folder(spark), f"gridloom-{uuid.uuid4().hex}.zip")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as z:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(sc.applicationId)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files
+from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of
 
 MAGIC = 34280
 VERSION = 4
@@ -206,9 +206,9 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def catalog(archive: DataFrame) -> DataFrame:
     """One row per file: validity, first failed check, counts, time range and point box."""
-    return archive.select("path", "content").mapInArrow(_catalog_rows, CATALOG_SCHEMA)
+    return _files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA)
 
 
 def cells(archive: DataFrame) -> DataFrame:
     """Cells of every valid file: time, point, position, station distance, Ex and Ey (NaN as NULL)."""
-    return archive.select("path", "content").mapInArrow(_cell_rows, CELL_SCHEMA)
+    return _files_of(archive).mapInArrow(_cell_rows, CELL_SCHEMA)

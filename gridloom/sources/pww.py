@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from gridloom.functions.codes import BYTE_CODES, MISSING_BYTE
+from gridloom.session import ship_library
 
 MAGIC = (2001, 8065)
 VERSION = 1
@@ -343,6 +344,7 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 
 
 def _files_of(archive: DataFrame) -> DataFrame:
+    ship_library(archive.sparkSession)
     return archive.select("path", "content")
 
 
