@@ -28,28 +28,30 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "emptyValue": '""',
+    "quoteAll": "false",
+}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header row.
 
-    Empty strings are quoted and NULL is written as nothing, so the two stay
-    distinct when read back.
+    NULL is written as ``\\N`` and an empty string as ``""`` (so the two stay
+    apart; text that is exactly ``\\N`` reads back as NULL), blanks around
+    text are kept, and values with separators, quotes or line breaks are
+    quoted, so the folder reads back to the same rows.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("emptyValue", '""')
-        .option("nullValue", None)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder with a header row and a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", None)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    """Read a CSV folder written by ``export_csv`` (header row) with a declared schema."""
+    options = {**CSV_OPTIONS, "emptyValue": "", "enforceSchema": "false", "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
