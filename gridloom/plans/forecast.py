@@ -33,6 +33,11 @@ def hrrr_history_products(
     return fc.hrrr_history_products(_messages(spark, root), read_table(spark, root, "grid_points"), period, region)
 
 
+def hrrr_monthly_products(spark: SparkSession, root: str, region: str = "CONUS") -> DataFrame:
+    """Lead 1 of hourly runs stitched into monthly products; the first hour of a month is in both."""
+    return hrrr_history_products(spark, root, period="month", region=region)
+
+
 def expand_leads(spark: SparkSession, root: str) -> DataFrame:
     """Expected valid times of every run, flagged present or missing."""
     return fc.expand_leads(_messages(spark, root))

@@ -188,11 +188,34 @@ def _merged(spark: SparkSession, root: str, first, last, box) -> DataFrame:
     return ra.merge_groups(*tables, box=box)
 
 
-def daily_gate(spark: SparkSession, root: str, first, last, box="CONUS") -> DataFrame:
-    """Per UTC day in [first, last]: rows, missing cells, expected rows and pass flag."""
+def era5_daily_gate(spark: SparkSession, root: str, first=None, last=None, box="CONUS") -> DataFrame:
+    """Per UTC day with data in [first, last] (default: all days): cells, cells with a
+    missing raw value, expected cells (24 x points of the box) and whether the day passes."""
     return ra.complete_days(_merged(spark, root, first, last, box), ra.RAW_VALUES)
 
 
+def daily_range(as_of="2024-04-06", first=None, last=None) -> tuple[dt.date, dt.date]:
+    """The day range of a daily run: by default 19 to 5 days before ``as_of``."""
+    as_of = _day(as_of)
+    first = _day(first) if first is not None else as_of - dt.timedelta(days=19)
+    last = _day(last) if last is not None else as_of - dt.timedelta(days=5)
+    _check_range(first, last)
+    return first, last
+
+
+def gated_days(spark: SparkSession, root: str, first, last, box="CONUS") -> tuple[DataFrame, DataFrame]:
+    """The merged cells of the range and the completeness gate of each day."""
+    merged = _merged(spark, root, first, last, box)
+    return merged, ra.complete_days(merged, ra.RAW_VALUES)
+
+
+def passing_products(merged: DataFrame, gate: DataFrame) -> DataFrame:
+    """Coded rows of the days that pass the gate, one product ``yyyyMMdd`` per day."""
+    passed = gate.filter("passed").select("day")
+    passing = merged.join(passed, F.to_date(merged["valid_time"]) == passed["day"], "left_semi")
+    return ra.quantize(passing, F.date_format("valid_time", "yyyyMMdd"))
+
+
 def era5_daily_products(
     spark: SparkSession,
     root: str,
@@ -205,14 +228,8 @@ def era5_daily_products(
 
     Defaults: 19 to 5 days before ``as_of``.  One row per passing day, hour and point.
     """
-    as_of = _day(as_of)
-    first = _day(first) if first is not None else as_of - dt.timedelta(days=19)
-    last = _day(last) if last is not None else as_of - dt.timedelta(days=5)
-    _check_range(first, last)
-    merged = _merged(spark, root, first, last, box)
-    gate = ra.complete_days(merged, ra.RAW_VALUES).filter("passed").select("day")
-    passing = merged.join(gate, F.to_date(merged["valid_time"]) == gate["day"], "left_semi")
-    return ra.quantize(passing, F.date_format("valid_time", "yyyyMMdd"))
+    first, last = daily_range(as_of, first, last)
+    return passing_products(*gated_days(spark, root, first, last, box))
 
 
 def quarter_bounds(year: int, quarter: int) -> tuple[dt.date, dt.date]:

@@ -13,6 +13,7 @@ from gridloom.plans import forecast, reference_sql
 from oracle import assert_matches
 
 JOBS = [
+    "hrrr_monthly_products",
     "gfs_run_products",
     "hrrr_forecast_products",
     "hrrr_history_products",
