@@ -55,12 +55,11 @@ def in_box(box: tuple[float, float, float, float] | str) -> F.Column:
 def first_delivery(*tables: DataFrame) -> DataFrame:
     """Per valid_time, the delivery whose name sorts first among those holding it.
 
-    Only two columns are scanned and the aggregate is partial on the map side,
-    so the result has one row per valid time.
+    Only two columns are scanned and the aggregate is partial on the map side
+    (sort based, as the minimum is over text), so the result has one row per
+    valid time and is small enough for Spark to broadcast where it is joined.
     """
-    pairs = reduce(
-        DataFrame.unionByName, [t.select("valid_time", "delivery") for t in tables]
-    )
+    pairs = reduce(DataFrame.unionByName, [t.select("valid_time", "delivery") for t in tables])
     return pairs.groupBy("valid_time").agg(F.min("delivery").alias("delivery"))
 
 
