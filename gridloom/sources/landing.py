@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_landing(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Store ``df`` under ``path`` partitioned by ``keys``, replacing only the partitions it holds."""
+def write_landing(df: DataFrame, path: str, keys: list[str], max_records_per_file: int = 5_000_000) -> None:
+    """Store ``df`` under ``path`` partitioned by ``keys``, replacing only the partitions it holds.
+
+    There is no shuffle: every task writes the partitions its own rows belong
+    to, so one large day or source is written by as many tasks as hold it
+    rather than by one.  ``max_records_per_file`` bounds the size of each file.
+    """
     (
-        df.repartition(*keys)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*keys)
         .parquet(path)
     )
