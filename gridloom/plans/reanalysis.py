@@ -232,6 +232,17 @@ def era5_daily_products(
     return passing_products(*gated_days(spark, root, first, last, box))
 
 
+def era5_custom_range_pack(
+    spark: SparkSession, root: str, first="2024-03-01", last="2024-03-10", region: str = "Texas"
+) -> DataFrame:
+    """A custom day range packed for a named region box, without the completeness gate.
+
+    The product is named ``{region}_{first}_to_{last}`` from the first and last
+    dates present.
+    """
+    return era5_period_pack(spark, root, first=first, last=last, region=region, box=region)
+
+
 def quarter_bounds(year: int, quarter: int) -> tuple[dt.date, dt.date]:
     """First and last day of a calendar quarter."""
     start = dt.date(year, 3 * (quarter - 1) + 1, 1)

@@ -222,3 +222,16 @@ def test_grid_shape(spark):
     df = spark.createDataFrame(rows, "path string, station int, longitude double")
     got = [(r.grid_row, r.grid_col) for r in archive.grid_shape(df).orderBy("station").collect()]
     assert got == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (1, 0), (2, 0)]
+
+
+def test_convert_archive_writes_days_and_lists_failures(spark, sf_mid, tmp_path):
+    from gridloom.session import read_table
+
+    out = str(tmp_path / "decoded")
+    failed = archive.convert_archive(read_table(spark, sf_mid, "pww_archive"), out).collect()
+    assert failed and all(r.reason for r in failed)
+    stored = spark.read.parquet(out)
+    assert "day" in stored.columns
+    assert stored.count() == archive.convert_pww_archive(spark, sf_mid).count()
+    days = {str(r.day) for r in stored.select("day").distinct().collect()}
+    assert days == {str(r.d) for r in stored.selectExpr("to_date(valid_time) AS d").distinct().collect()}

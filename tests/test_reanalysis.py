@@ -8,6 +8,7 @@ from gridloom.plans import reanalysis, reference_sql
 from oracle import assert_matches
 
 JOBS = [
+    "era5_custom_range_pack",
     "era5_daily_gate",
     "station_daily_range",
     "conform_observations",
