@@ -8,7 +8,8 @@ one ``uint32`` offset per time, and then ``times x points`` records of float
 channels (Ex, Ey first) followed by byte channels.
 
 As for PWW archives, one ``mapInArrow`` pass parses the files of each
-partition with NumPy on the executors; invalid files give no cells.
+partition with NumPy on the executors, from a ``content`` column or from
+memory-mapped files given by ``path``; invalid files give no cells.
 """
 
 from __future__ import annotations
@@ -157,7 +158,7 @@ def _floats(values: np.ndarray) -> pa.Array:
 def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
     for path, buf in _files(batches):
-        f = parse(buf)
+        f = parse(buf) if buf is not None else B3dFile("unreadable")
         row = {"path": path, "kind": "b3d", "valid": f.valid, "reason": f.reason}
         if f.valid:
             row.update(
@@ -179,6 +180,8 @@ def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(CELL_SCHEMA)
     for path, buf in _files(batches):
+        if buf is None:
+            continue
         f = parse(buf)
         if not f.valid or f.times * f.points == 0:
             continue

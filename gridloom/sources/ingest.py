@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import fnmatch
 import io
+import mmap
 import zipfile
 from collections.abc import Callable, Iterator
 
@@ -19,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.session import ship_library
-from gridloom.sources.pww import _arrow, _files
+from gridloom.sources.pww import _arrow, _files, _files_of
 
 # Member kinds of a reanalysis delivery, found in member names as stepType-<kind>.
 MEMBER_KIND = r"stepType-(instant|accum|max)"
@@ -36,7 +36,9 @@ def _decode_files(decoder: Decoder, schema: T.StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, buf in _files(batches):
             try:
-                table = decoder(path, buf).select(fields).cast(value_schema)
+                if buf is None:
+                    raise OSError("file cannot be opened")
+                table = decoder(path, buf if isinstance(buf, bytes) else buf[:]).select(fields).cast(value_schema)
             except Exception as exc:  # a bad file is reported as a row; the others still decode
                 message = f"{type(exc).__name__}: {exc}"[:500]
                 yield pa.RecordBatch.from_pylist([{"path": path, "error": message}], schema=out_schema)
@@ -52,15 +54,17 @@ def _decode_files(decoder: Decoder, schema: T.StructType):
 
 
 def ingest_files(files: DataFrame, decoder: Decoder, schema: T.StructType) -> DataFrame:
-    """Decode every file of ``files`` (``path, content``) with ``decoder(path, bytes) -> pyarrow.Table``.
+    """Decode every file of ``files`` with ``decoder(path, bytes) -> pyarrow.Table``.
+
+    ``files`` has ``path`` and ``content``, or only ``path`` for files on
+    storage the executors can open.
 
     Returns ``path, error`` and the columns of ``schema``: the decoded rows of
     each good file with ``error`` NULL, and one row per bad file with the
     error text and NULL values.  ``decoder`` runs on the executors.
     """
-    ship_library(files.sparkSession)
     out = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType()), *schema.fields])
-    return files.select("path", "content").mapInArrow(_decode_files(decoder, schema), out)
+    return _files_of(files).mapInArrow(_decode_files(decoder, schema), out)
 
 
 def decoded_rows(ingested: DataFrame) -> DataFrame:
@@ -90,7 +94,9 @@ def _members(member_glob: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, buf in _files(batches):
             try:
-                with zipfile.ZipFile(io.BytesIO(buf)) as z:
+                if buf is None:
+                    raise OSError("file cannot be opened")
+                with zipfile.ZipFile(buf if isinstance(buf, mmap.mmap) else io.BytesIO(buf)) as z:
                     rows = [
                         {"path": path, "member": info.filename, "size": info.file_size, "content": z.read(info)}
                         for info in z.infolist()
@@ -105,12 +111,12 @@ def _members(member_glob: str):
 
 
 def expand_archives(archives: DataFrame, member_glob: str = "*") -> DataFrame:
-    """One row per member of every zip in ``archives`` (``path, content``) matching ``member_glob``.
+    """One row per member of every zip in ``archives`` (``path`` and ``content``, or
+    only ``path``) matching ``member_glob``.
 
     ``kind`` is instant, accum or max from the member name (NULL for other
     members); a file that is not a readable zip gives one row with ``error``.
     """
-    ship_library(archives.sparkSession)
-    members = archives.select("path", "content").mapInArrow(_members(member_glob), MEMBERS)
+    members = _files_of(archives).mapInArrow(_members(member_glob), MEMBERS)
     kind = F.regexp_extract("member", MEMBER_KIND, 1)
     return members.select("path", "member", F.when(kind != "", kind).alias("kind"), "size", "content", "error")

@@ -4,15 +4,21 @@ A PWW file (little-endian) holds a header, an optional explicit time list, a
 station table and a one-byte payload ``T x V x L`` in time, variable, station
 order (cell ``(t*V + v)*L + l``).  255 marks a missing byte.
 
-The archive is a table of files ``path, content`` (a ``binaryFile`` listing or
-a table with the same columns).  Each function runs one ``mapInArrow`` pass in
-which an executor parses the files of its own partition with NumPy and emits
-Arrow batches of bounded size; no file content moves through a shuffle or the
-driver.  Invalid files give no cells; ``catalog`` says why they failed.
+The archive is a table of files: either ``path, content`` (a ``binaryFile``
+listing or a table with the same columns), or just ``path`` for files on
+storage every executor can open.  Each function runs one ``mapInArrow`` pass in
+which an executor parses its files with NumPy and emits Arrow batches of
+bounded size; no file content moves through a shuffle or the driver.  Files
+given by path are memory-mapped, so only the pages a task reads are loaded, and
+their cells are read in time-range splits spread over many tasks: one file of
+any size (beyond the 2 GiB of a binary column) decodes in parallel.  Invalid
+files give no cells; ``catalog`` says why they failed.
 """
 
 from __future__ import annotations
 
+import mmap
+import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,6 +26,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridloom.functions.codes import BYTE_CODES, MISSING_BYTE
@@ -32,6 +39,7 @@ HEADER = struct.Struct("<hhhddddddh")  # magic, magic, version, start, end, 4 bo
 COUNTS = struct.Struct("<iiihh")  # times, step, locations, extra fields, variables
 STATION_FIXED = struct.Struct("<ddh")  # latitude, longitude, elevation
 ROWS_PER_BATCH = 1 << 20
+CELLS_PER_SPLIT = 1 << 26  # about 64 MB of payload per task when reading by path
 
 
 @dataclass
@@ -196,18 +204,55 @@ def _codes(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.int16), mask=values == MISSING_BYTE, type=pa.int16())
 
 
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths pass unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
+def open_mapped(path: str):
+    """The file's bytes, memory-mapped read-only (empty bytes for an empty file)."""
+    with open(local_path(path), "rb") as fh:
+        if os.fstat(fh.fileno()).st_size == 0:
+            return b""
+        return mmap.mmap(fh.fileno(), 0, access=mmap.ACCESS_READ)
+
+
+def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object, int, int | None]]:
+    """(path, bytes, first time, end time) per row: ``content`` when present, else the
+    mapped file; ``t0``/``t1`` limit the time range when present (whole file otherwise).
+    A file that cannot be opened yields ``None`` as its bytes."""
     for batch in batches:
+        names = batch.schema.names
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
+        contents = batch.column("content") if "content" in names else None
+        t0s = batch.column("t0").to_pylist() if "t0" in names else None
+        t1s = batch.column("t1").to_pylist() if "t1" in names else None
         for i, path in enumerate(paths):
-            yield path, contents[i].as_py() or b""
+            if contents is not None:
+                buf = contents[i].as_py() or b""
+            else:
+                try:
+                    buf = open_mapped(path)
+                except OSError:
+                    buf = None
+            yield path, buf, (t0s[i] if t0s else 0), (t1s[i] if t1s else None)
+
 
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object]]:
+    """(path, bytes) of every file; ``None`` bytes for a file that cannot be opened."""
+    for path, buf, _, _ in _sources(batches):
+        yield path, buf
 
-def _time_chunks(times: int, per_time: int) -> Iterator[tuple[int, int]]:
+
+def _time_chunks(times: int, per_time: int, start: int = 0, stop: int | None = None) -> Iterator[tuple[int, int]]:
+    stop = times if stop is None else min(stop, times)
     step = max(1, ROWS_PER_BATCH // max(per_time, 1))
-    for t0 in range(0, times, step):
-        yield t0, min(times, t0 + step)
+    for t0 in range(start, stop, step):
+        yield t0, min(stop, t0 + step)
 
 
 # ---------------------------------------------------------------- partition functions
@@ -216,7 +261,7 @@ def _time_chunks(times: int, per_time: int) -> Iterator[tuple[int, int]]:
 def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
     for path, buf in _files(batches):
-        f = parse(buf, with_stations=False)
+        f = parse(buf, with_stations=False) if buf is not None else PwwFile("unreadable")
         row = {"path": path, "kind": "pww", "valid": f.valid, "reason": f.reason}
         if f.valid:
             row.update(
@@ -237,7 +282,9 @@ def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(CELL_SCHEMA)
-    for path, buf in _files(batches):
+    for path, buf, start, stop in _sources(batches):
+        if buf is None:
+            continue
         f = parse(buf, with_stations=False)
         if not f.valid or f.times * f.locations * len(f.codes) == 0:
             continue
@@ -245,7 +292,7 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * nl, offset=f.payload_offset)
         cube = cube.reshape(f.times, nv, nl)
         codes = np.asarray(f.codes, dtype=np.int16)
-        for t0, t1 in _time_chunks(f.times, nv * nl):
+        for t0, t1 in _time_chunks(f.times, nv * nl, start, stop):
             nt = t1 - t0
             block = cube[t0:t1].reshape(-1)
             t_idx = np.repeat(np.arange(t0, t1, dtype=np.int32), nv * nl)
@@ -265,6 +312,8 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _station_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(STATION_SCHEMA)
     for path, buf in _files(batches):
+        if buf is None:
+            continue
         f = parse(buf)
         if not f.valid or f.locations == 0:
             continue
@@ -302,7 +351,9 @@ def _observation_rows(codes: list[int], with_names: bool):
     schema = _arrow(observation_schema(codes, with_names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, buf in _files(batches):
+        for path, buf, start, stop in _sources(batches):
+            if buf is None:
+                continue
             f = parse(buf, with_stations=with_names)
             if not f.valid or f.times * f.locations == 0:
                 continue
@@ -310,7 +361,7 @@ def _observation_rows(codes: list[int], with_names: bool):
             cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * nl, offset=f.payload_offset)
             cube = cube.reshape(f.times, nv, nl)
             names = np.asarray(f.names, dtype=object) if with_names else None
-            for t0, t1 in _time_chunks(f.times, nl):
+            for t0, t1 in _time_chunks(f.times, nl, start, stop):
                 nt = t1 - t0
                 t_idx = np.repeat(np.arange(t0, t1, dtype=np.int32), nl)
                 st = np.tile(np.arange(nl, dtype=np.int32), nt)
@@ -344,8 +395,32 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 
 
 def _files_of(archive: DataFrame) -> DataFrame:
+    """The archive's ``path`` and, when it has one, ``content`` column."""
     ship_library(archive.sparkSession)
-    return archive.select("path", "content")
+    return archive.select(*[c for c in ("path", "content") if c in archive.columns])
+
+
+def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
+    """Time ranges ``path, t0, t1`` of every valid file, each about ``cells_per_split`` cells.
+
+    Only headers are read (from the mapped files).  The split rows are spread
+    over a fixed number of partitions, so a single large file is decoded by
+    many tasks at once.
+    """
+    cat = catalog(archive.select("path")).filter(F.col("valid") & (F.col("times") > 0))
+    per_time = F.greatest(F.col("locations") * F.size("variables"), F.lit(1)).cast("bigint")
+    per_split = F.greatest(F.floor(F.lit(cells_per_split) / per_time), F.lit(1)).cast("int")
+    starts = cat.select(
+        "path", "times", per_split.alias("n"), F.explode(F.sequence(F.lit(0), F.col("times") - 1, per_split)).alias("t0")
+    )
+    splits = starts.select("path", "t0", F.least(F.col("t0") + F.col("n"), F.col("times")).alias("t1"))
+    return splits.repartition(max(archive.sparkSession.sparkContext.defaultParallelism, 1), "path", "t0")
+
+
+def _readable(archive: DataFrame) -> DataFrame:
+    """File rows as the cell readers take them: content rows whole, paths as time splits."""
+    files = _files_of(archive)
+    return files if "content" in files.columns else file_splits(files)
 
 
 def catalog(archive: DataFrame) -> DataFrame:
@@ -355,7 +430,7 @@ def catalog(archive: DataFrame) -> DataFrame:
 
 def cells(archive: DataFrame) -> DataFrame:
     """Coded cells of every valid file: ``path, time_index, valid_time, variable, station, code``."""
-    return _files_of(archive).mapInArrow(_cell_rows, CELL_SCHEMA)
+    return _readable(archive).mapInArrow(_cell_rows, CELL_SCHEMA)
 
 
 def stations(archive: DataFrame) -> DataFrame:
@@ -370,6 +445,6 @@ def observations(archive: DataFrame, codes: list[int], with_names: bool = False)
     Only the requested variables are materialized, so a statistic over one
     variable reads one byte per cell.
     """
-    return _files_of(archive).mapInArrow(
+    return _readable(archive).mapInArrow(
         _observation_rows(list(codes), with_names), observation_schema(list(codes), with_names)
     )
