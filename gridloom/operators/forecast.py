@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.codes import finite, gfs_codes, hrrr_codes
 from gridloom.functions.names import signed_longitude, who_am_i
+from gridloom.operators.stations import subset_region
 
 # Kept messages per profile: output column -> (variable, level_type, level, step_type or None).
 GFS_FIELDS = {
@@ -150,9 +151,7 @@ def hrrr_history_products(
     it are kept (a semi join on y and x against the point table).
     """
     first_hour = messages.filter(F.col("lead_hours") == 1)
-    if region != "CONUS":
-        inside = points.filter((F.col("grid") == "hrrr") & (F.trim("region") == region)).select("y", "x")
-        first_hour = first_hour.join(inside, ["y", "x"], "left_semi")
+    first_hour = subset_region(first_hour, points.filter(F.col("grid") == "hrrr"), region)
     wide = hrrr_wide(first_hour)
     products = wide.select(
         F.explode(history_products(F.col("valid_time"), period, region)).alias("product"),

@@ -22,6 +22,7 @@ from gridloom.functions.codes import (
 )
 from gridloom.functions.names import ascii_text, from_serial, station_name, to_serial, who_am_i
 from gridloom.operators import reanalysis as ra
+from gridloom.operators import stations
 from gridloom.session import read_table
 
 
@@ -127,7 +128,7 @@ def concat_time(spark: SparkSession, root: str, first="2024-02-26", last="2024-0
     """
     instant = scan_period(spark, root, first, last).select("delivery", "valid_time", "latitude", "longitude", "t2m")
     gusts = read_table(spark, root, "era5_max").select("delivery", "valid_time", "latitude", "longitude", "fg10")
-    return instant.unionByName(gusts, allowMissingColumns=True).select(
+    return stations.concat_time(instant, gusts).select(
         "delivery", "valid_time", "latitude", "longitude", "t2m", "fg10"
     )
 
