@@ -53,23 +53,29 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Jobs that run Python on executors (``mapInArrow``) need the package there.
-    When it is not installed on the cluster, a zip of it is placed in the
-    shared folder and added with ``addPyFile``.
+    When the shared folder is a mounted path, a zip of the package is placed in
+    it and added with ``addPyFile``; on object stores or HDFS the package is
+    expected to be installed with the application (``--py-files`` or an
+    environment), and nothing is shipped.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     import zipfile
 
+    folder = shared_folder(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        _SHIPPED.add(sc.applicationId)
+        return
+    folder = folder[len("file:"):] if folder.startswith("file:") else folder
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_folder(spark), f"gridloom-{uuid.uuid4().hex}.zip")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as z:
-        for folder, _, names in os.walk(package_dir):
+    target = os.path.join(folder, f"gridloom-{uuid.uuid4().hex}.zip")
+    os.makedirs(folder, exist_ok=True)
+    with zipfile.ZipFile(target, "w") as z:
+        for root, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
+                    full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(local)
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
