@@ -235,3 +235,80 @@ def test_convert_archive_writes_days_and_lists_failures(spark, sf_mid, tmp_path)
     assert stored.count() == archive.convert_pww_archive(spark, sf_mid).count()
     days = {str(r.day) for r in stored.select("day").distinct().collect()}
     assert days == {str(r.d) for r in stored.selectExpr("to_date(valid_time) AS d").distinct().collect()}
+
+
+def test_climate_statistics_match_brute_force(spark, roots):
+    seasons = {12: "DJF", 1: "DJF", 2: "DJF", 3: "MAM", 4: "MAM", 5: "MAM", 6: "JJA", 7: "JJA", 8: "JJA"}
+    for root in roots:
+        temps = brute.temperatures(archive_files(root, "pww_archive"))
+        by_year, by_season, by_loc = {}, {}, {}
+        for _, when, _, la, lo, v in temps:
+            by_year.setdefault(when.year, []).append(v)
+            by_season.setdefault(seasons.get(when.month, "SON"), []).append(v)
+            by_loc.setdefault((la, lo), []).append(v)
+        got = {r.year: r for r in archive.yearly_stats(spark, root).collect()}
+        assert set(got) == set(by_year)
+        for y, vals in by_year.items():
+            assert (got[y].n, got[y].min_f, got[y].max_f) == (len(vals), min(vals), max(vals))
+            assert close(got[y].mean_f, sum(vals) / len(vals))
+        got = {r.season: r for r in archive.seasonal_stats(spark, root).collect()}
+        assert set(got) == set(by_season)
+        for s, vals in by_season.items():
+            assert (got[s].n, got[s].min_f, got[s].max_f) == (len(vals), min(vals), max(vals))
+        means = {k: sum(v) / len(v) for k, v in by_loc.items()}
+        zones = {}
+        for k, m in means.items():
+            zone = "coastal" if 70 <= m <= 80 else "mountain" if m < 60 else None
+            if zone:
+                zones.setdefault(zone, []).append(k)
+        got = {r.zone: r for r in archive.climate_zones(spark, root).collect()}
+        assert set(got) == set(zones)
+        for z, keys in zones.items():
+            assert got[z].locations == len(keys)
+            assert got[z].lowest_min == min(min(by_loc[k]) for k in keys)
+            assert got[z].highest_max == max(max(by_loc[k]) for k in keys)
+            assert close(got[z].mean_of_means, sum(means[k] for k in keys) / len(keys))
+        cold = sorted(by_loc, key=lambda k: (min(by_loc[k]), k))[:5]
+        hot = sorted(by_loc, key=lambda k: (-max(by_loc[k]), k))[:5]
+        got = archive.extreme_locations(spark, root).collect()
+        assert [(r.latitude, r.longitude) for r in sorted((r for r in got if r.kind == "cold"), key=lambda r: r.rank)] == cold
+        assert [(r.latitude, r.longitude) for r in sorted((r for r in got if r.kind == "hot"), key=lambda r: r.rank)] == hot
+
+
+def test_irradiance_patterns_match_brute_force(spark, roots):
+    for root in roots:
+        pairs = brute.irradiance_pairs(archive_files(root, "pww_archive"))
+        want = {
+            "near_equal": sum(abs(g - d) < 1 for *_, g, d in pairs),
+            "direct_zero": sum(d == 0 and g > 10 for *_, g, d in pairs),
+            "both_dark": sum(g < 1 and d < 1 for *_, g, d in pairs),
+        }
+        got = {r.pattern: r for r in archive.irradiance_patterns(spark, root).collect()}
+        for name, count in want.items():
+            assert got[name].cells == count
+            assert close(got[name].pct, 100.0 * count / len(pairs) if pairs else None)
+
+
+def test_field_summaries_match_brute_force(spark, roots):
+    for root in roots:
+        files = archive_files(root, "b3d_archive")
+        summary = {(r.path, r.point): r for r in archive.efield_station_summary(spark, root).collect()}
+        profile = {r.path: r for r in archive.efield_profile(spark, root).collect()}
+        for path, buf in files:
+            f = brute.read_b3d(buf)
+            if f is None:
+                continue
+            nt, n = len(f["times"]), len(f["points"])
+            ex_all = [ex for *_, ex, _ in f["cells"] if not math.isnan(ex)]
+            p = profile[path]
+            assert (p.times, p.points) == (nt, n)
+            assert close(p.ex_missing_pct, 100.0 * (nt * n - len(ex_all)) / (nt * n) if nt * n else None)
+            assert close(p.ex_mean, sum(ex_all) / len(ex_all) if ex_all else None)
+            for i in range(n):
+                ex = [c[4] for c in f["cells"] if c[2] == i and not math.isnan(c[4])]
+                ey = [c[5] for c in f["cells"] if c[2] == i and not math.isnan(c[5])]
+                r = summary[(path, i)]
+                assert r.valid_ex == len(ex)
+                assert close(r.ex_mean, sum(ex) / len(ex) if ex else None)
+                assert close(r.ey_std, brute.pstdev(ey) if ey else None)
+                assert close(r.ex_max, max(ex) if ex else None)
