@@ -225,3 +225,28 @@ def canonical_order(messages: DataFrame) -> DataFrame:
         "x",
         (F.col("offset") + F.col("pos")).cast("bigint").alias("seq"),
     )
+
+
+def product_extent(products: DataFrame, location: list[str]) -> DataFrame:
+    """Per product: first and last valid time, time and location counts, and the box."""
+    return products.groupBy("product").agg(
+        F.min("valid_time").alias("first_time"),
+        F.max("valid_time").alias("last_time"),
+        F.count_distinct("valid_time").alias("times"),
+        F.count_distinct(*location).alias("locations"),
+        F.min("latitude").alias("min_latitude"),
+        F.max("latitude").alias("max_latitude"),
+        F.min("longitude").alias("min_longitude"),
+        F.max("longitude").alias("max_longitude"),
+    )
+
+
+def run_completeness(messages: DataFrame) -> DataFrame:
+    """Per forecast run: expected leads, leads present, leads missing, and whether it is complete."""
+    leads = expand_leads(messages)
+    return leads.groupBy("source", "run_time").agg(
+        F.count("*").alias("expected"),
+        F.count_if("present").alias("present"),
+        F.count_if(~F.col("present")).alias("missing"),
+        F.bool_and("present").alias("complete"),
+    )

@@ -38,6 +38,16 @@ def hrrr_monthly_products(spark: SparkSession, root: str, region: str = "CONUS")
     return hrrr_history_products(spark, root, period="month", region=region)
 
 
+def gfs_run_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Per GFS run product: time range, time and location counts and box on signed longitudes."""
+    return fc.product_extent(fc.gfs_products(_messages(spark, root)), ["latitude", "longitude"])
+
+
+def run_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per forecast run: expected, present and missing leads, and whether the run is complete."""
+    return fc.run_completeness(_messages(spark, root))
+
+
 def expand_leads(spark: SparkSession, root: str) -> DataFrame:
     """Expected valid times of every run, flagged present or missing."""
     return fc.expand_leads(_messages(spark, root))

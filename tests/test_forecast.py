@@ -13,6 +13,8 @@ from gridloom.plans import forecast, reference_sql
 from oracle import assert_matches
 
 JOBS = [
+    "gfs_run_extent",
+    "run_completeness",
     "hrrr_monthly_products",
     "gfs_run_products",
     "hrrr_forecast_products",
