@@ -55,3 +55,14 @@ def test_month_products_share_the_first_hour(spark):
 
 def test_gfs_leads_count():
     assert len(fc.GFS_LEADS) == 209
+
+
+def test_select_fields_keeps_only_wanted_messages(spark, sf_mid):
+    from gridloom.session import read_table
+
+    messages = read_table(spark, sf_mid, "grib_messages")
+    kept = fc.select_fields(messages.filter("source = 'gfs'"), fc.GFS_FIELDS)
+    pairs = {(r.variable, r.level_type, r.level, r.step_type) for r in kept.select("variable", "level_type", "level", "step_type").distinct().collect()}
+    wanted = {(v, t, lv) for v, t, lv, _ in fc.GFS_FIELDS.values()}
+    assert {(v, t, lv) for v, t, lv, _ in pairs} == wanted
+    assert ("TCDC", "atmosphere", 0, "avg") not in pairs
