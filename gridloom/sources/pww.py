@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import mmap
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -121,12 +122,16 @@ def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
     else:
         start = serial_to_seconds(np.array([head[3]]))[0]
         seconds = start + np.arange(times, dtype=np.int64) * step
+    fast = _walk_stations(buf, pos, locations, with_stations)
+    if fast is not None:
+        lat, lon, elev, names, countries, regions, pos = fast
+        return _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
     lat = np.empty(locations, dtype=np.float64)
     lon = np.empty(locations, dtype=np.float64)
     elev = np.empty(locations, dtype=np.int16)
-    names: list[str] = []
-    countries: list[str] = []
-    regions: list[str] = []
+    names = []
+    countries = []
+    regions = []
     for i in range(locations):
         if n < pos + STATION_FIXED.size:
             return PwwFile("truncated")
@@ -139,13 +144,51 @@ def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
             pos = pos2
             if with_stations:
                 out.append(text)
+    return _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+
+
+def _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars):
     payload = times * nvars * locations
-    if n - pos < payload:
+    if len(buf) - pos < payload:
         return PwwFile("truncated")
-    if n - pos != payload:
+    if len(buf) - pos != payload:
         return PwwFile("length")
-    return PwwFile(
-        None, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, pos
+    return PwwFile(None, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, pos)
+
+
+# One station record: 18 fixed bytes (latitude, longitude, elevation) and three C strings.
+STATION_RECORD = re.compile(rb"(.{18})([^\x00]*)\x00([^\x00]*)\x00([^\x00]*)\x00", re.DOTALL)
+FIXED = np.dtype([("lat", "<f8"), ("lon", "<f8"), ("elev", "<i2")])
+
+
+def _walk_stations(buf, pos: int, locations: int, decode: bool = True):
+    """All station records from ``pos`` in one regex pass, or None when they do not
+    parse cleanly (the record-by-record walk then finds the exact reason)."""
+    if locations == 0:
+        return np.empty(0), np.empty(0), np.empty(0, np.int16), [], [], [], pos
+    fixed, names, countries, regions = [], [], [], []
+    end = pos
+    for m in STATION_RECORD.finditer(buf, pos):
+        if m.start() != end:
+            return None
+        fixed.append(m.group(1))
+        names.append(m.group(2))
+        countries.append(m.group(3))
+        regions.append(m.group(4))
+        end = m.end()
+        if len(fixed) == locations:
+            break
+    if len(fixed) != locations:
+        return None
+    table = np.frombuffer(b"".join(fixed), dtype=FIXED)
+    cols = (names, countries, regions)
+    text = [[x.decode("ascii", errors="replace") for x in col] for col in cols] if decode else [[], [], []]
+    return (
+        table["lat"].astype(np.float64),
+        table["lon"].astype(np.float64),
+        table["elev"].astype(np.int16),
+        *text,
+        end,
     )
 
 
@@ -221,6 +264,26 @@ def open_mapped(path: str):
         return mmap.mmap(fh.fileno(), 0, access=mmap.ACCESS_READ)
 
 
+_PARSED: dict[tuple, PwwFile] = {}
+
+
+def parse_file(path: str, buf, with_stations: bool) -> PwwFile:
+    """``parse`` for a file read by path, remembered per worker while the file is unchanged,
+    so the time splits of one file handled by the same worker parse its header once."""
+    try:
+        st = os.stat(local_path(path))
+    except OSError:
+        return parse(buf, with_stations)
+    key = (path, st.st_size, st.st_mtime_ns, with_stations)
+    hit = _PARSED.get(key)
+    if hit is None:
+        hit = parse(buf, with_stations)
+        if len(_PARSED) >= 4:
+            _PARSED.clear()
+        _PARSED[key] = hit
+    return hit
+
+
 def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object, int, int | None]]:
     """(path, bytes, first time, end time) per row: ``content`` when present, else the
     mapped file; ``t0``/``t1`` limit the time range when present (whole file otherwise).
@@ -285,7 +348,7 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, buf, start, stop in _sources(batches):
         if buf is None:
             continue
-        f = parse(buf, with_stations=False)
+        f = parse(buf, with_stations=False) if isinstance(buf, bytes) else parse_file(path, buf, False)
         if not f.valid or f.times * f.locations * len(f.codes) == 0:
             continue
         nv, nl = len(f.codes), f.locations
@@ -354,7 +417,7 @@ def _observation_rows(codes: list[int], with_names: bool):
         for path, buf, start, stop in _sources(batches):
             if buf is None:
                 continue
-            f = parse(buf, with_stations=with_names)
+            f = parse(buf, with_names) if isinstance(buf, bytes) else parse_file(path, buf, with_names)
             if not f.valid or f.times * f.locations == 0:
                 continue
             nv, nl = len(f.codes), f.locations
