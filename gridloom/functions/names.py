@@ -43,16 +43,20 @@ def ascii_text(s: str | Column) -> Column:
     return F.regexp_replace(F.coalesce(col(s), F.lit("")), r"[^\x00-\x7F]", "?")
 
 
-def to_serial(ts: str | Column) -> Column:
-    """Timestamp -> fractional days since 1899-12-30."""
-    return (F.unix_seconds(col(ts)).cast("double") + F.lit(float(SERIAL_EPOCH_OFFSET))) / F.lit(
-        SECONDS_PER_DAY
-    )
+def to_serial(ts: str | Column, day_shift: int = 0) -> Column:
+    """Timestamp -> fractional days since 1899-12-30, plus ``day_shift`` whole days.
+
+    ``day_shift`` serves readers that expect a shifted epoch (for example one day
+    less); the default gives true times.
+    """
+    days = (F.unix_seconds(col(ts)).cast("double") + F.lit(float(SERIAL_EPOCH_OFFSET))) / F.lit(SECONDS_PER_DAY)
+    return days + F.lit(float(day_shift)) if day_shift else days
 
 
-def from_serial(serial: str | Column) -> Column:
-    """Fractional days since 1899-12-30 -> timestamp, rounded to whole seconds."""
-    secs = F.bround(col(serial) * F.lit(SECONDS_PER_DAY) - F.lit(float(SERIAL_EPOCH_OFFSET)), 0)
+def from_serial(serial: str | Column, day_shift: int = 0) -> Column:
+    """Fractional days since 1899-12-30 (less ``day_shift`` days) -> timestamp, rounded to whole seconds."""
+    days = col(serial) - F.lit(float(day_shift)) if day_shift else col(serial)
+    secs = F.bround(days * F.lit(SECONDS_PER_DAY) - F.lit(float(SERIAL_EPOCH_OFFSET)), 0)
     return F.timestamp_seconds(secs.cast("bigint"))
 
 

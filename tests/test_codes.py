@@ -79,3 +79,9 @@ def test_january_history_month_has_745_hours(spark):
     )
     products = hours.select(F.explode(history_products(F.col("t"), "month", "TX")).alias("p"))
     assert products.filter(F.col("p") == "TX2024_01").count() == 745
+
+
+def test_serial_day_shift_round_trips(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1),)], "t timestamp")
+    row = df.select(N.to_serial("t", -1).alias("s")).select("s", N.from_serial("s", -1).alias("back")).collect()[0]
+    assert row.s == 45291.0 and row.back == dt.datetime(2024, 1, 1)
