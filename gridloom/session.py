@@ -24,20 +24,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a local master with no setting, a fresh folder is created and recorded
-    in the session so later calls agree.  On a cluster the setting is required,
-    because executors must see the same files.
+    The setting is read from the session (or the context's checkpoint folder).
+    Only on a local master with neither, a fresh folder is created and made the
+    context's checkpoint folder, so later calls agree.  On a cluster the setting
+    is required, because executors must see the same files.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="gridloom-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
+        path = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    return plain_path(path)
+
+
+def plain_path(path: str) -> str:
+    """A ``file:`` URI as a plain path, which both Spark and Python file I/O accept;
+    other URIs (HDFS, object stores) pass unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
     return path
 
 
@@ -64,10 +74,9 @@ def ship_library(spark: SparkSession) -> None:
     import zipfile
 
     folder = shared_folder(spark)
-    if "://" in folder and not folder.startswith("file:"):
+    if "://" in folder:
         _SHIPPED.add(sc.applicationId)
         return
-    folder = folder[len("file:"):] if folder.startswith("file:") else folder
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(folder, f"gridloom-{uuid.uuid4().hex}.zip")
     os.makedirs(folder, exist_ok=True)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridloom.functions.codes import BYTE_CODES, MISSING_BYTE
-from gridloom.session import ship_library
+from gridloom.session import plain_path, ship_library
 
 MAGIC = (2001, 8065)
 VERSION = 1
@@ -249,11 +249,7 @@ def _codes(values: np.ndarray) -> pa.Array:
 
 def local_path(path: str) -> str:
     """A ``file:`` URI as a plain path; other paths pass unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+    return plain_path(path)
 
 
 def open_mapped(path: str):
