@@ -132,3 +132,21 @@ def product_figures(rows: DataFrame) -> DataFrame:
     return seen.join(filled, "product", "left").select(
         "product", "times", "points", F.coalesce("filled", F.lit(0)).alias("filled"), "last_landed"
     )
+
+
+def missing_snapshots(rows: DataFrame, every: str = "30 minutes") -> DataFrame:
+    """Per model, every snapshot slot of the UTC days it covers that has no row.
+
+    Expected slots run from 00:00 of the model's first day to the last slot of
+    its last day, one per ``every``; a slot is present when any feature row has
+    that snapshot time.
+    """
+    placed = with_position(rows).filter(F.col("valid_time").isNotNull())
+    present = placed.select("model", "valid_time").distinct()
+    span = present.groupBy("model").agg(
+        F.date_trunc("day", F.min("valid_time")).alias("first"),
+        F.date_trunc("day", F.max("valid_time")).alias("last"),
+    )
+    stop = F.col("last") + F.expr("INTERVAL 1 DAY") - F.expr(f"INTERVAL {every}")
+    expected = span.select("model", F.explode(F.sequence("first", stop, F.expr(f"INTERVAL {every}"))).alias("valid_time"))
+    return expected.join(present, ["model", "valid_time"], "left_anti")

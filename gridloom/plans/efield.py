@@ -21,3 +21,8 @@ def efield_daily_fields(spark: SparkSession, root: str) -> DataFrame:
 def index_axes(spark: SparkSession, root: str) -> DataFrame:
     """Zero-based time and point positions of every daily field product."""
     return ef.index_axes(_rows(spark, root))
+
+
+def efield_missing_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Half-hour snapshot slots of each model's covered days with no snapshot at all."""
+    return ef.missing_snapshots(_rows(spark, root))
