@@ -89,13 +89,12 @@ def merge_groups(
     winners = first_delivery(instant, accum, maximum)
     where = in_box(box) if box is not None else F.lit(True)
     sides = [
-        keep_first_delivery(
-            t.filter(where).select(*key, *[finite(c).alias(c) for c in cols]), winners
-        )
+        t.filter(where).select(*key, *[finite(c).alias(c) for c in cols])
         for t, cols in ((instant, INSTANT_VALUES), (accum, ACCUM_VALUES), (maximum, MAX_VALUES))
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
-    return stacked.groupBy(*key).agg(*[F.max(c).alias(c) for c in RAW_VALUES])
+    kept = keep_first_delivery(stacked, winners)
+    return kept.groupBy(*key).agg(*[F.max(c).alias(c) for c in RAW_VALUES])
 
 
 def quantize(merged: DataFrame, product: F.Column) -> DataFrame:
