@@ -250,3 +250,45 @@ def run_completeness(messages: DataFrame) -> DataFrame:
         F.count_if(~F.col("present")).alias("missing"),
         F.bool_and("present").alias("complete"),
     )
+
+
+# Canonical raw column of each pivoted message column, per profile.
+RAW_NAMES = {
+    "gfs": {"TMP": "t2m", "DPT": "d2m", "U10": "u10", "V10": "v10", "U100": "u100", "V100": "v100", "TCDC": "tcc"},
+    "hrrr": {
+        "TMP": "t2m",
+        "DPT": "d2m",
+        "U10": "u10",
+        "V10": "v10",
+        "U80": "u",
+        "V80": "v",
+        "GUST": "gust",
+        "TCDC": "tcc",
+        "DSWRF": "sdswrf",
+        "PRATE": "prate",
+        "CPOFP": "cpofp",
+        "SMOKE": "colmd",
+    },
+}
+
+
+def conform_messages(messages: DataFrame, profile: str) -> DataFrame:
+    """Forecast messages as a raw observation table in source units: one row per run,
+    valid time and point, canonical column names, signed longitudes, NaN as NULL."""
+    if profile == "gfs":
+        wide = pivot_fields(messages.filter(F.col("source") == "gfs"), GFS_FIELDS, ["run_time", "valid_time", "latitude", "longitude"])
+        keys = [F.lit("gfs").alias("source"), "run_time", "valid_time", "latitude", signed_longitude("longitude").alias("longitude")]
+    elif profile == "hrrr":
+        wide = hrrr_wide(messages)
+        keys = [
+            F.lit("hrrr").alias("source"),
+            "run_time",
+            "valid_time",
+            "y",
+            "x",
+            "latitude",
+            signed_longitude("longitude").alias("longitude"),
+        ]
+    else:
+        raise ValueError(f"profile must be 'gfs' or 'hrrr', not {profile!r}")
+    return wide.select(*keys, *[F.col(src).alias(dst) for src, dst in RAW_NAMES[profile].items()])

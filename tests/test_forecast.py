@@ -66,3 +66,16 @@ def test_select_fields_keeps_only_wanted_messages(spark, sf_mid):
     wanted = {(v, t, lv) for v, t, lv, _ in fc.GFS_FIELDS.values()}
     assert {(v, t, lv) for v, t, lv, _ in pairs} == wanted
     assert ("TCDC", "atmosphere", 0, "avg") not in pairs
+
+
+def test_conformed_messages_use_canonical_names(spark, sf_mid):
+    from gridloom.session import read_table
+
+    messages = read_table(spark, sf_mid, "grib_messages")
+    gfs = fc.conform_messages(messages, "gfs")
+    assert gfs.columns == ["source", "run_time", "valid_time", "latitude", "longitude", "t2m", "d2m", "u10", "v10", "u100", "v100", "tcc"]
+    assert gfs.filter("longitude > 180 OR isnan(t2m)").count() == 0
+    hrrr = fc.conform_messages(messages, "hrrr")
+    assert {"y", "x", "u", "v", "gust", "sdswrf", "prate", "cpofp", "colmd"} <= set(hrrr.columns)
+    keys = messages.filter("source = 'hrrr'").select("run_time", "valid_time", "y", "x").distinct().count()
+    assert hrrr.count() == keys
