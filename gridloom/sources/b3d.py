@@ -21,14 +21,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of
+from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of, _sources
 
 MAGIC = 34280
 VERSION = 4
 UNIT_MICROS = {0: 1_000, 1: 1_000_000}  # offset unit code -> microseconds per unit
 ROWS_PER_BATCH = 1 << 20
+CELLS_PER_SPLIT = 1 << 24  # about 128 MB of records per task when reading by path
 
 
 @dataclass
@@ -179,16 +181,17 @@ def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(CELL_SCHEMA)
-    for path, buf in _files(batches):
+    for path, buf, start, stop in _sources(batches):
         if buf is None:
             continue
         f = parse(buf)
         if not f.valid or f.times * f.points == 0:
             continue
         ex, ey = components(buf, f)
+        stop = f.times if stop is None else min(stop, f.times)
         per_batch = max(1, ROWS_PER_BATCH // f.points)
-        for t0 in range(0, f.times, per_batch):
-            t1 = min(f.times, t0 + per_batch)
+        for t0 in range(start, stop, per_batch):
+            t1 = min(stop, t0 + per_batch)
             t_idx = np.repeat(np.arange(t0, t1, dtype=np.int32), f.points)
             pt = np.tile(np.arange(f.points, dtype=np.int32), t1 - t0)
             yield pa.RecordBatch.from_arrays(
@@ -212,6 +215,21 @@ def catalog(archive: DataFrame) -> DataFrame:
     return _files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA)
 
 
+def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
+    """Time ranges ``path, t0, t1`` of every valid file listed by path, each about
+    ``cells_per_split`` cells, spread over a fixed number of partitions."""
+    cat = catalog(archive.select("path")).filter(F.col("valid") & (F.col("times") > 0))
+    per_split = F.greatest(F.floor(F.lit(cells_per_split) / F.greatest(F.col("locations"), F.lit(1))), F.lit(1)).cast("int")
+    starts = cat.select("path", "times", per_split.alias("n"), F.explode(F.sequence(F.lit(0), F.col("times") - 1, per_split)).alias("t0"))
+    splits = starts.select("path", "t0", F.least(F.col("t0") + F.col("n"), F.col("times")).alias("t1"))
+    return splits.repartition(max(archive.sparkSession.sparkContext.defaultParallelism, 1), "path", "t0")
+
+
 def cells(archive: DataFrame) -> DataFrame:
-    """Cells of every valid file: time, point, position, station distance, Ex and Ey (NaN as NULL)."""
-    return _files_of(archive).mapInArrow(_cell_rows, CELL_SCHEMA)
+    """Cells of every valid file: time, point, position, station distance, Ex and Ey (NaN as NULL).
+
+    Files given by ``path`` only are read in time-range splits spread over many tasks.
+    """
+    files = _files_of(archive)
+    readable = files if "content" in files.columns else file_splits(files)
+    return readable.mapInArrow(_cell_rows, CELL_SCHEMA)
