@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,8 +72,6 @@ def ship_library(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-
     folder = shared_folder(spark)
     if "://" in folder:
         _SHIPPED.add(sc.applicationId)
