@@ -9,7 +9,6 @@ retried by Spark rewrites only its own files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -19,13 +18,13 @@ def write_landing(df: DataFrame, path: str, keys: list[str], max_records_per_fil
     A large input is written without a shuffle: every task writes the
     partitions its own rows belong to, so one large day or source is written by
     as many tasks as hold it.  An input with fewer partitions than the cluster
-    has task slots is first spread over the slots by a hash of all its columns
-    (deterministic, so a retried task writes the same rows).
-    ``max_records_per_file`` bounds the size of each file.
+    has task slots (so at most a few hundred megabytes) is first spread over
+    the slots by its partition keys, one task per partition value and one file
+    each.  ``max_records_per_file`` bounds the size of each file.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots, F.xxhash64(*df.columns))
+        df = df.repartition(slots, *keys)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
