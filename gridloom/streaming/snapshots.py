@@ -137,27 +137,31 @@ def refresh_products(
     """
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         rows = ef.with_position(batch).filter(F.col("product").isNotNull())
         rows = rows.select(*SNAPSHOT_SCHEMA.fieldNames(), "product", F.lit(batch_id).cast("bigint").alias("batch"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("product", "batch")
-            .parquet(landed_dir)
-        )
-        touched = spark.read.parquet(landed_dir).filter(F.col("batch") == batch_id).select("product").distinct()
-        # A semi join on the partition column: dynamic partition pruning reads only touched products.
-        landed = spark.read.parquet(landed_dir).join(touched, "product", "left_semi")
-        figures = ef.product_figures(landed.select(*SNAPSHOT_SCHEMA.fieldNames()))
-        (
-            figures.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("product")
-            .parquet(products_dir)
-        )
+        rows.persist()
+        try:
+            touched = rows.select("product").distinct()
+            if touched.isEmpty():
+                return
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("product", "batch")
+                .parquet(landed_dir)
+            )
+            # A semi join on the partition column: dynamic partition pruning reads only touched products.
+            landed = spark.read.parquet(landed_dir).join(touched, "product", "left_semi")
+            figures = ef.product_figures(landed.select(*SNAPSHOT_SCHEMA.fieldNames()))
+            (
+                figures.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("product")
+                .parquet(products_dir)
+            )
+        finally:
+            rows.unpersist()
 
     return (
         stream.writeStream.foreachBatch(rebuild)
