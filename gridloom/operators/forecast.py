@@ -292,3 +292,26 @@ def conform_messages(messages: DataFrame, profile: str) -> DataFrame:
     else:
         raise ValueError(f"profile must be 'gfs' or 'hrrr', not {profile!r}")
     return wide.select(*keys, *[F.col(src).alias(dst) for src, dst in RAW_NAMES[profile].items()])
+
+
+def location_order(profile: str) -> list[Column]:
+    """How products of a profile order their locations."""
+    if profile == "era5":
+        return [F.col("latitude"), F.col("longitude")]
+    if profile == "gfs":
+        return [who_am_i(F.col("latitude"), signed_longitude("longitude"))]
+    if profile == "hrrr":
+        return [F.col("y").asc_nulls_last(), F.col("x").asc_nulls_last()]
+    if profile == "field":
+        return [F.col("longitude"), F.col("latitude")]
+    raise ValueError(f"unknown profile {profile!r}")
+
+
+def sort_canonical(df: DataFrame, profile: str, time: str = "valid_time") -> DataFrame:
+    """Rows in product order: time, then location by profile.
+
+    A global sort: Spark samples the keys, range-partitions the rows and sorts
+    each partition, so the output is ordered across partitions without any task
+    holding more than its range.
+    """
+    return df.orderBy(F.col(time), *location_order(profile))

@@ -79,3 +79,14 @@ def test_conformed_messages_use_canonical_names(spark, sf_mid):
     assert {"y", "x", "u", "v", "gust", "sdswrf", "prate", "cpofp", "colmd"} <= set(hrrr.columns)
     keys = messages.filter("source = 'hrrr'").select("run_time", "valid_time", "y", "x").distinct().count()
     assert hrrr.count() == keys
+
+
+def test_sort_canonical_orders_gfs_by_station_id(spark, sf_mid):
+    from gridloom.session import read_table
+
+    gfs = fc.gfs_products(read_table(spark, sf_mid, "grib_messages"))
+    rows = fc.sort_canonical(gfs, "gfs").select("valid_time", "who_am_i").collect()
+    keys = [(r.valid_time, r.who_am_i) for r in rows]
+    assert keys == sorted(keys)
+    era5 = spark.createDataFrame([(1, 30.5, -100.0), (1, 30.0, -99.0), (0, 31.0, -98.0)], "valid_time int, latitude double, longitude double")
+    assert [tuple(r) for r in fc.sort_canonical(era5, "era5").collect()] == [(0, 31.0, -98.0), (1, 30.0, -99.0), (1, 30.5, -100.0)]
