@@ -62,3 +62,19 @@ def test_late_rows_rebuild_their_product(spark, tmp_path):
     (fig,) = snap.read_products(spark, products).collect()
     assert (fig.product, fig.times, fig.points, fig.filled) == ("20240301_1D", 2, 3, 4)
     assert fig.last_landed == dt.datetime(2024, 3, 4)
+
+
+def test_closed_days_are_emitted_once_with_counts(spark, tmp_path):
+    src, out, cp = (str(tmp_path / n) for n in ("src", "out", "cp"))
+    day1 = rows(spark, [("20240301T000000", dt.datetime(2024, 3, 1, 0, 5), i) for i in range(3)]).unionByName(
+        rows(spark, [("20240301T233000", dt.datetime(2024, 3, 1, 23, 35), i) for i in range(2)])
+    )
+    day1.write.parquet(src)
+    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src)), out, cp))
+    # the second day moves the watermark past the end of the first
+    rows(spark, [("20240302T040000", dt.datetime(2024, 3, 2, 4, 5), i) for i in range(2)]).write.parquet(src, mode="append")
+    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src)), out, cp))
+    rows(spark, [("20240302T050000", dt.datetime(2024, 3, 2, 5, 5), 0)]).write.parquet(src, mode="append")
+    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src)), out, cp))
+    closed = spark.read.parquet(out).collect()
+    assert [(str(r.day), r.snapshots, r.rows) for r in closed] == [("2024-03-01", 2, 5)]
