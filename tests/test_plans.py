@@ -51,3 +51,19 @@ def test_median_gathers_only_the_histogram(spark, sf_mid):
     assert len(single) == 2
     # below the single-partition exchange there is a keyed histogram aggregate, not raw cells
     assert re.search(r"HashAggregate\(keys=\[temp_f", single[1])
+
+
+def test_no_cross_products(spark, sf_mid):
+    from gridloom.plans import efield, ledger
+
+    jobs = [
+        efield.efield_daily_fields(spark, sf_mid),
+        efield.efield_missing_snapshots(spark, sf_mid),
+        catalog.missing_products(spark, sf_mid),
+        ledger.pending_periods(spark, sf_mid),
+        reanalysis.era5_daily_products(spark, sf_mid),
+        forecast.canonical_order(spark, sf_mid),
+    ]
+    for df in jobs:
+        text = plan(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
