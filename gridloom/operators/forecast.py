@@ -143,18 +143,20 @@ def history_products(valid_time: Column, period: str, region: str) -> Column:
 
 
 def hrrr_history_products(
-    messages: DataFrame, points: DataFrame, period: str = "day", region: str = "CONUS"
+    messages: DataFrame, points: DataFrame, period: str = "day", region: str = "CONUS", label: str | None = None
 ) -> DataFrame:
     """Lead 1 of every hourly run stitched into daily or monthly coded products.
 
     For a region other than CONUS, only grid points whose trimmed region equals
-    it are kept (a semi join on y and x against the point table).
+    it are kept (a semi join on y and x against the point table).  Products are
+    named with ``label`` (default: the region), e.g. region ``Texas`` with label
+    ``TX`` gives ``TX_yyyy_MM_dd``.
     """
     first_hour = messages.filter(F.col("lead_hours") == 1)
     first_hour = subset_region(first_hour, points.filter(F.col("grid") == "hrrr"), region)
     wide = hrrr_wide(first_hour)
     products = wide.select(
-        F.explode(history_products(F.col("valid_time"), period, region)).alias("product"),
+        F.explode(history_products(F.col("valid_time"), period, label or region)).alias("product"),
         "valid_time",
         "y",
         "x",

@@ -27,10 +27,11 @@ def hrrr_forecast_products(spark: SparkSession, root: str, region: str = "CONUS"
 
 
 def hrrr_history_products(
-    spark: SparkSession, root: str, period: str = "day", region: str = "CONUS"
+    spark: SparkSession, root: str, period: str = "day", region: str = "CONUS", label: str | None = None
 ) -> DataFrame:
-    """Lead 1 of hourly runs stitched into daily or monthly products for a region."""
-    return fc.hrrr_history_products(_messages(spark, root), read_table(spark, root, "grid_points"), period, region)
+    """Lead 1 of hourly runs stitched into daily or monthly products for a region (named by ``label``)."""
+    points = read_table(spark, root, "grid_points")
+    return fc.hrrr_history_products(_messages(spark, root), points, period, region, label)
 
 
 def hrrr_monthly_products(spark: SparkSession, root: str, region: str = "CONUS") -> DataFrame:

@@ -29,3 +29,12 @@ def test_region_products_keep_only_region_points(spark, sf_mid):
     got = {(r.y, r.x) for r in df.select("y", "x").distinct().collect()}
     assert got and got <= inside
     assert all(p.startswith(f"{region}_") for p in [r.product for r in df.select("product").distinct().collect()])
+
+
+def test_region_products_can_carry_a_short_label(spark, sf_mid):
+    from gridloom.session import read_table
+
+    points = read_table(spark, sf_mid, "grid_points").filter("grid = 'hrrr'")
+    region = sorted(r.r for r in points.selectExpr("trim(region) AS r").distinct().collect() if r.r)[0]
+    df = forecast.hrrr_history_products(spark, sf_mid, region=region, label="XX")
+    assert {r.product[:3] for r in df.select("product").distinct().collect()} == {"XX_"}
