@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of, _sources
+from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of, _sources, shift_times
 
 MAGIC = 34280
 VERSION = 4
@@ -210,9 +210,9 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def catalog(archive: DataFrame) -> DataFrame:
+def catalog(archive: DataFrame, day_shift: int = 0) -> DataFrame:
     """One row per file: validity, first failed check, counts, time range and point box."""
-    return _files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA)
+    return shift_times(_files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA), day_shift, ("first_time", "last_time"))
 
 
 def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
@@ -225,11 +225,12 @@ def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> D
     return splits.repartition(max(archive.sparkSession.sparkContext.defaultParallelism, 1), "path", "t0")
 
 
-def cells(archive: DataFrame) -> DataFrame:
+def cells(archive: DataFrame, day_shift: int = 0) -> DataFrame:
     """Cells of every valid file: time, point, position, station distance, Ex and Ey (NaN as NULL).
 
     Files given by ``path`` only are read in time-range splits spread over many tasks.
+    ``day_shift`` undoes a whole-day shift of the stored time origin.
     """
     files = _files_of(archive)
     readable = files if "content" in files.columns else file_splits(files)
-    return readable.mapInArrow(_cell_rows, CELL_SCHEMA)
+    return shift_times(readable.mapInArrow(_cell_rows, CELL_SCHEMA), day_shift)

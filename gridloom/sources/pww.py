@@ -481,14 +481,24 @@ def _readable(archive: DataFrame) -> DataFrame:
     return files if "content" in files.columns else file_splits(files)
 
 
-def catalog(archive: DataFrame) -> DataFrame:
+def shift_times(df: DataFrame, day_shift: int, columns=("valid_time",)) -> DataFrame:
+    """Times read from files written with a shifted epoch, moved back by ``day_shift`` whole days."""
+    if not day_shift:
+        return df
+    return df.withColumns({c: F.col(c) - F.make_interval(days=F.lit(day_shift)) for c in columns})
+
+
+def catalog(archive: DataFrame, day_shift: int = 0) -> DataFrame:
     """One row per file: validity, first failed check, counts, codes, time range and station box."""
-    return _files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA)
+    return shift_times(_files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA), day_shift, ("first_time", "last_time"))
 
 
-def cells(archive: DataFrame) -> DataFrame:
-    """Coded cells of every valid file: ``path, time_index, valid_time, variable, station, code``."""
-    return _readable(archive).mapInArrow(_cell_rows, CELL_SCHEMA)
+def cells(archive: DataFrame, day_shift: int = 0) -> DataFrame:
+    """Coded cells of every valid file: ``path, time_index, valid_time, variable, station, code``.
+
+    ``day_shift`` undoes a whole-day epoch shift the files were written with.
+    """
+    return shift_times(_readable(archive).mapInArrow(_cell_rows, CELL_SCHEMA), day_shift)
 
 
 def stations(archive: DataFrame) -> DataFrame:
@@ -496,13 +506,14 @@ def stations(archive: DataFrame) -> DataFrame:
     return _files_of(archive).mapInArrow(_station_rows, STATION_SCHEMA)
 
 
-def observations(archive: DataFrame, codes: list[int], with_names: bool = False) -> DataFrame:
+def observations(archive: DataFrame, codes: list[int], with_names: bool = False, day_shift: int = 0) -> DataFrame:
     """One row per valid file, time and station, with the station position and one coded
     column ``c<code>`` per requested variable (NULL for 255 or a variable the file lacks).
 
     Only the requested variables are materialized, so a statistic over one
     variable reads one byte per cell.
     """
-    return _readable(archive).mapInArrow(
-        _observation_rows(list(codes), with_names), observation_schema(list(codes), with_names)
+    return shift_times(
+        _readable(archive).mapInArrow(_observation_rows(list(codes), with_names), observation_schema(list(codes), with_names)),
+        day_shift,
     )
