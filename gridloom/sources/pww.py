@@ -61,6 +61,7 @@ class PwwFile:
     countries: list[str] = field(default_factory=list)
     regions: list[str] = field(default_factory=list)
     payload_offset: int = 0
+    stated_end: int | None = None  # header end time, Unix seconds
 
     @property
     def valid(self) -> bool:
@@ -123,10 +124,13 @@ def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
     else:
         start = serial_to_seconds(np.array([head[3]]))[0]
         seconds = start + np.arange(times, dtype=np.int64) * step
+    stated_end = int(serial_to_seconds(np.array([head[4]]))[0])
     fast = _walk_stations(buf, pos, locations, with_stations)
     if fast is not None:
         lat, lon, elev, names, countries, regions, pos = fast
-        return _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+        f = _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+        f.stated_end = stated_end
+        return f
     lat = np.empty(locations, dtype=np.float64)
     lon = np.empty(locations, dtype=np.float64)
     elev = np.empty(locations, dtype=np.int16)
@@ -145,7 +149,9 @@ def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
             pos = pos2
             if with_stations:
                 out.append(text)
-    return _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+    f = _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+    f.stated_end = stated_end
+    return f
 
 
 def _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars):
@@ -481,6 +487,46 @@ def _readable(archive: DataFrame) -> DataFrame:
     return files if "content" in files.columns else file_splits(files)
 
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("stated_end", T.TimestampType()),
+        T.StructField("last_time", T.TimestampType()),
+        T.StructField("agrees", T.BooleanType()),
+    ]
+)
+
+
+def _audit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for path, buf in _files(batches):
+        f = parse(buf, with_stations=False) if buf is not None else PwwFile("unreadable")
+        if not f.valid or not f.times:
+            continue
+        last = int(f.seconds[-1])
+        rows.append(
+            {
+                "path": path,
+                "step": f.step,
+                "stated_end": f.stated_end * 1_000_000,
+                "last_time": last * 1_000_000,
+                "agrees": f.stated_end == last,
+            }
+        )
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema=_arrow(AUDIT_SCHEMA))
+
+
+def header_audit(archive: DataFrame) -> DataFrame:
+    """Per valid file: the end time its header states against the time of its last step.
+
+    Times are read as start + index x step (or the explicit list); a header
+    whose stated end disagrees is flagged rather than trusted.
+    """
+    return _files_of(archive).mapInArrow(_audit_rows, AUDIT_SCHEMA)
+
+
 def shift_times(df: DataFrame, day_shift: int, columns=("valid_time",)) -> DataFrame:
     """Times read from files written with a shifted epoch, moved back by ``day_shift`` whole days."""
     if not day_shift:

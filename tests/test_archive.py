@@ -312,3 +312,13 @@ def test_field_summaries_match_brute_force(spark, roots):
                 assert close(r.ex_mean, sum(ex) / len(ex) if ex else None)
                 assert close(r.ey_std, brute.pstdev(ey) if ey else None)
                 assert close(r.ex_max, max(ex) if ex else None)
+
+
+def test_header_audit_flags_a_wrong_end(spark):
+    good = pww_bytes()
+    # made up for the test: the same file with its stated end one day late
+    wrong = bytearray(good)
+    struct.pack_into("<d", wrong, 14, 45292.0 + 1 / 24 + 1)
+    files = frame(spark, [("good.pww", good), ("late_end.pww", bytes(wrong))])
+    got = {r.path: r.agrees for r in pww.header_audit(files).collect()}
+    assert got == {"good.pww": True, "late_end.pww": False}
