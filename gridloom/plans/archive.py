@@ -42,6 +42,11 @@ def ingest_pww_stations(spark: SparkSession, root: str) -> DataFrame:
     return pww.stations(_pww(spark, root))
 
 
+def pww_header_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid PWW file: the end time its header states against its last time step."""
+    return pww.header_audit(_pww(spark, root))
+
+
 def ingest_b3d_cells(spark: SparkSession, root: str) -> DataFrame:
     """Field cells of every valid B3D file."""
     return b3d.cells(_b3d(spark, root))

@@ -322,3 +322,12 @@ def test_header_audit_flags_a_wrong_end(spark):
     files = frame(spark, [("good.pww", good), ("late_end.pww", bytes(wrong))])
     got = {r.path: r.agrees for r in pww.header_audit(files).collect()}
     assert got == {"good.pww": True, "late_end.pww": False}
+
+
+def test_archive_headers_agree_with_their_steps(spark, roots):
+    for root in roots:
+        rows = archive.pww_header_audit(spark, root).collect()
+        valid = {p for p, b in archive_files(root, "pww_archive") if brute.read_pww(b) is not None}
+        assert {r.path for r in rows} <= valid
+        for r in rows:
+            assert r.agrees == (r.stated_end == r.last_time)
