@@ -15,7 +15,6 @@ from gridloom.functions.codes import (
     MPS_TO_MPH_ERA5,
     STANDARD_GRAVITY,
     code_r,
-    code_t,
     fahrenheit,
     finite,
     speed,
