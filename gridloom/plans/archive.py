@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import VARIABLES, decode
 from gridloom.operators import stats
 from gridloom.operators.reanalysis import in_box
-from gridloom.session import read_table
+from gridloom.session import fresh_folder, read_table
 from gridloom.sources import b3d, pww
 
 TEMPERATURE = 102
@@ -180,9 +180,16 @@ def decoded_archive(archive: DataFrame, box="CONUS") -> DataFrame:
     )
 
 
-def convert_pww_archive(spark: SparkSession, root: str, box="CONUS") -> DataFrame:
-    """The decoded, cropped archive (see ``convert_archive`` for the stored form)."""
-    return decoded_archive(_pww(spark, root), box)
+def convert_pww_archive(spark: SparkSession, root: str, box="CONUS", out_path: str | None = None) -> DataFrame:
+    """Convert the archive: store the decoded, cropped rows by day, list the failed files
+    beside them (``<out_path>_failed``), and return the stored rows.
+
+    ``out_path`` defaults to a new folder under the shared checkpoint folder.
+    """
+    out_path = out_path or fresh_folder(spark, "decoded-archive")
+    convert_archive(_pww(spark, root), out_path, box).write.mode("overwrite").parquet(f"{out_path}_failed")
+    columns = ["path", "valid_time", "station", "latitude", "longitude", "name"] + [VARIABLES[c][0] for c in CONVERTED_CODES]
+    return spark.read.parquet(out_path).select(*columns)
 
 
 def convert_archive(archive: DataFrame, out_path: str, box="CONUS") -> DataFrame:

@@ -232,7 +232,10 @@ def test_convert_archive_writes_days_and_lists_failures(spark, sf_mid, tmp_path)
     assert failed and all(r.reason for r in failed)
     stored = spark.read.parquet(out)
     assert "day" in stored.columns
-    assert stored.count() == archive.convert_pww_archive(spark, sf_mid).count()
+    assert stored.count() == archive.decoded_archive(read_table(spark, sf_mid, "pww_archive")).count()
+    job = archive.convert_pww_archive(spark, sf_mid, out_path=str(tmp_path / "job"))
+    assert job.count() == stored.count()
+    assert spark.read.parquet(str(tmp_path / "job") + "_failed").count() == len(failed)
     days = {str(r.day) for r in stored.select("day").distinct().collect()}
     assert days == {str(r.d) for r in stored.selectExpr("to_date(valid_time) AS d").distinct().collect()}
 
