@@ -6,18 +6,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import efield as ef
-from gridloom.session import read_table
+from gridloom.session import fresh_folder, read_table
+from gridloom.sources import export
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "efield_rows")
 
 
-def efield_daily_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Dense field per model and UTC day, holes NULL."""
+def daily_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Dense field per model and UTC day, holes NULL (not stored)."""
     return ef.dense_fields(ef.clean(_rows(spark, root)))
 
 
+def efield_daily_fields(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The daily field job: store the dense fields, write one B3D file per model and day
+    from them (manifest beside the files), and return the stored fields.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or fresh_folder(spark, "daily-fields")
+    daily_fields(spark, root).write.parquet(f"{out_dir}/fields")
+    stored = spark.read.parquet(f"{out_dir}/fields")
+    export.export_b3d(stored, f"{out_dir}/b3d").write.parquet(f"{out_dir}/manifest")
+    return stored
+
+
 def index_axes(spark: SparkSession, root: str) -> DataFrame:
     """Zero-based time and point positions of every daily field product."""
     return ef.index_axes(_rows(spark, root))

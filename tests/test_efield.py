@@ -48,3 +48,14 @@ def test_sparse_grid_comes_out_dense(spark):
     assert dense[(30, 30.5, -100.0)].ex == 8.0 and dense[(30, 30.5, -100.0)].offset_seconds == 1800
     assert dense[(0, 30.5, -99.5)].near == 5.0
     assert dense[(30, 30.0, -99.5)].ex is None and dense[(0, 30.0, -99.5)].near is None
+
+
+def test_daily_field_job_writes_one_b3d_per_product(spark, sf_mid, tmp_path):
+    out = str(tmp_path / "job")
+    fields = efield.efield_daily_fields(spark, sf_mid, out)
+    products = {r.product for r in fields.select("product").distinct().collect()}
+    manifest = spark.read.parquet(f"{out}/manifest").collect()
+    assert {m.product for m in manifest} == products and all(m.error is None for m in manifest)
+    import os
+
+    assert sorted(os.listdir(f"{out}/b3d")) == sorted(f"{p}.b3d" for p in products)

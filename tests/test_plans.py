@@ -57,7 +57,7 @@ def test_no_cross_products(spark, sf_mid):
     from gridloom.plans import efield, ledger
 
     jobs = [
-        efield.efield_daily_fields(spark, sf_mid),
+        efield.daily_fields(spark, sf_mid),
         efield.efield_missing_snapshots(spark, sf_mid),
         catalog.missing_products(spark, sf_mid),
         ledger.pending_periods(spark, sf_mid),
