@@ -59,3 +59,25 @@ def test_merge_does_not_depend_on_partitioning(spark, sf_mid):
     once = ra.merge_groups(*tables, box="CONUS")
     shuffled = ra.merge_groups(*[t.repartition(7, "latitude") for t in tables], box="CONUS")
     assert once.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(once).count() == 0
+
+
+@PROPERTY
+@given(st.lists(st.datetimes(min_value=dt.datetime(2023, 12, 1), max_value=dt.datetime(2025, 3, 1)), min_size=1, max_size=30))
+def test_history_membership_matches_the_rule(spark, times):
+    from gridloom.operators.forecast import history_products
+
+    times = [t.replace(microsecond=0) for t in times]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp")
+    got = df.select(
+        "t",
+        history_products(F.col("t"), "day", "R").alias("d"),
+        history_products(F.col("t"), "month", "R").alias("m"),
+    ).collect()
+    for r in got:
+        day = r.t - dt.timedelta(hours=1)
+        assert r.d == [f"R_{day:%Y_%m_%d}"]
+        months = [f"R{r.t:%Y_%m}"]
+        if r.t.day == 1 and (r.t.hour, r.t.minute, r.t.second) == (0, 0, 0):
+            prev = (r.t.replace(day=1) - dt.timedelta(days=1))
+            months.append(f"R{prev:%Y_%m}")
+        assert sorted(r.m) == sorted(months)
