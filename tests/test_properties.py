@@ -81,3 +81,47 @@ def test_history_membership_matches_the_rule(spark, times):
             prev = (r.t.replace(day=1) - dt.timedelta(days=1))
             months.append(f"R{prev:%Y_%m}")
         assert sorted(r.m) == sorted(months)
+
+
+def _python_name_date(name: str):
+    import re
+
+    def parse(text):
+        try:
+            return dt.datetime.strptime(text, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    eight = re.search(r"\d{8}", name)
+    if eight:
+        return parse(eight.group(0))
+    dashed = re.search(r"(\d{4})([-_])(\d{2})\2(\d{2})", name)
+    return parse(dashed.group(1) + dashed.group(3) + dashed.group(4)) if dashed else None
+
+
+@PROPERTY
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["", "TX_", "ERA5_", "x-"]),
+            st.integers(min_value=1990, max_value=2030),
+            st.integers(min_value=0, max_value=13),
+            st.integers(min_value=0, max_value=32),
+            st.sampled_from(["", "-", "_", "mixed"]),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_file_dates_match_python(spark, parts):
+    from gridloom.functions.names import name_date
+
+    names = []
+    for prefix, y, m, d, sep in parts:
+        if sep == "mixed":
+            names.append(f"{prefix}{y:04d}-{m:02d}_{d:02d}.pww")
+        else:
+            names.append(f"{prefix}{y:04d}{sep}{m:02d}{sep}{d:02d}.pww")
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = {r.n: r.d for r in df.select("n", name_date("n").alias("d")).collect()}
+    assert got == {n: _python_name_date(n) for n in names}
