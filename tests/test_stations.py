@@ -38,3 +38,10 @@ def test_region_products_can_carry_a_short_label(spark, sf_mid):
     region = sorted(r.r for r in points.selectExpr("trim(region) AS r").distinct().collect() if r.r)[0]
     df = forecast.hrrr_history_products(spark, sf_mid, region=region, label="XX")
     assert {r.product[:3] for r in df.select("product").distinct().collect()} == {"XX_"}
+
+
+def test_attach_on_curvilinear_positions(spark):
+    obs = spark.createDataFrame([(1, 2, 5.0), (1, 3, 6.0)], "y int, x int, v double")
+    stations = spark.createDataFrame([(1, 2, "Texas"), (1, 2, "Texas")], "y int, x int, region string")
+    got = {(r.y, r.x): r.region for r in st.attach_stations(obs, stations, ["y", "x"]).collect()}
+    assert got == {(1, 2): "Texas", (1, 3): None}
