@@ -13,6 +13,7 @@ import fnmatch
 import io
 import mmap
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ def _decode_files(decoder: Decoder, schema: T.StructType):
                     raise OSError("file cannot be opened")
                 table = decoder(path, buf if isinstance(buf, bytes) else buf[:]).select(fields).cast(value_schema)
             except Exception as exc:  # a bad file is reported as a row; the others still decode
-                message = f"{type(exc).__name__}: {exc}"[:500]
+                message = f"{type(exc).__name__}: {exc}"
                 yield pa.RecordBatch.from_pylist([{"path": path, "error": message}], schema=out_schema)
                 continue
             for batch in table.to_batches(max_chunksize=1 << 16):
@@ -88,24 +89,37 @@ MEMBERS = T.StructType(
 )
 
 
+# What unpacking a damaged or protected archive or member raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError)
+
+
+def _members_of(buf, member_glob: str) -> Iterator[dict]:
+    """Members of one archive, one in memory at a time; an unreadable one gives its error."""
+    try:
+        if buf is None:
+            raise OSError("file cannot be opened")
+        z = zipfile.ZipFile(buf if isinstance(buf, mmap.mmap) else io.BytesIO(buf))
+    except UNREADABLE as exc:
+        yield {"error": f"{type(exc).__name__}: {exc}"}
+        return
+    with z:
+        for info in z.infolist():
+            if info.is_dir() or not fnmatch.fnmatch(info.filename, member_glob):
+                continue
+            row = {"member": info.filename, "size": info.file_size}
+            try:
+                yield {**row, "content": z.read(info)}
+            except UNREADABLE as exc:
+                yield {**row, "error": f"{type(exc).__name__}: {exc}"}
+
+
 def _members(member_glob: str):
     schema = _arrow(MEMBERS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, buf in _files(batches):
-            try:
-                if buf is None:
-                    raise OSError("file cannot be opened")
-                with zipfile.ZipFile(buf if isinstance(buf, mmap.mmap) else io.BytesIO(buf)) as z:
-                    rows = [
-                        {"path": path, "member": info.filename, "size": info.file_size, "content": z.read(info)}
-                        for info in z.infolist()
-                        if not info.is_dir() and fnmatch.fnmatch(info.filename, member_glob)
-                    ]
-            except (zipfile.BadZipFile, OSError, EOFError) as exc:
-                rows = [{"path": path, "error": f"{type(exc).__name__}: {exc}"[:500]}]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            for row in _members_of(buf, member_glob):
+                yield pa.RecordBatch.from_pylist([{"path": path, **row}], schema=schema)
 
     return run
 
@@ -115,7 +129,8 @@ def expand_archives(archives: DataFrame, member_glob: str = "*") -> DataFrame:
     only ``path``) matching ``member_glob``.
 
     ``kind`` is instant, accum or max from the member name (NULL for other
-    members); a file that is not a readable zip gives one row with ``error``.
+    members); a file that is not a readable zip gives one row with ``error``, and
+    so does a damaged member, beside the good ones.
     """
     members = _files_of(archives).mapInArrow(_members(member_glob), MEMBERS)
     kind = F.regexp_extract("member", MEMBER_KIND, 1)

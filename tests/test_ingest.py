@@ -46,3 +46,23 @@ def test_zip_members_are_tagged_by_step_type(spark):
     assert got[("broken.zip", None)].error
     only = ingest.expand_archives(files, "*.nc").filter("error IS NULL").count()
     assert only == 3
+
+
+def test_a_damaged_member_is_one_error_row_and_long_errors_stay_whole(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("good.nc", b"x" * 1000)
+        z.writestr("bad.nc", b"y" * 1000)
+    data = bytearray(buf.getvalue())
+    # made up for the test: the second member's compressed bytes are overwritten
+    at = data.index(b"bad.nc") + len("bad.nc")
+    data[at : at + 4] = b"\xff\xff\xff\xff"
+    got = {r.member: r for r in ingest.expand_archives(spark.createDataFrame([("d.zip", data)], FILES)).collect()}
+    assert got["good.nc"].content == b"x" * 1000 and got["good.nc"].error is None
+    assert got["bad.nc"].content is None and got["bad.nc"].error
+
+    def fail(path: str, content: bytes) -> pa.Table:
+        raise ValueError("e" * 2000)
+
+    (row,) = ingest.failed_files(ingest.ingest_files(spark.createDataFrame([("a", bytearray(b"a"))], FILES), fail, SCHEMA)).collect()
+    assert row.error == "ValueError: " + "e" * 2000
