@@ -18,3 +18,9 @@ def test_awkward_text_survives(spark, tmp_path):
     df = spark.createDataFrame(rows, "id bigint, region string, note string")
     back = interchange.csv_round_trip(df, str(tmp_path / "t"))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_text_that_looks_like_the_null_marker_survives(spark, tmp_path):
+    rows = [(1, "\\N"), (2, "\\\\N"), (3, None), (4, "\\"), (5, "N")]
+    df = spark.createDataFrame(rows, "id int, note string")
+    assert sorted(interchange.csv_round_trip(df, str(tmp_path / "n")).collect()) == sorted(df.collect())
