@@ -82,7 +82,7 @@ def append_records(ledger_path: str, records: DataFrame) -> None:
 
 def pending_periods(ledger: DataFrame, as_of="2024-04-06") -> DataFrame:
     """Expected periods of each ledger series, before ``as_of``, with no successful record."""
-    as_of_ts = F.lit(dt.datetime.combine(dt.date.fromisoformat(str(as_of)), dt.time()))
+    as_of_ts = F.lit(dt.datetime.combine(dt.date.fromisoformat(str(as_of)), dt.time(), tzinfo=dt.timezone.utc))
     series = ledger.select("series").distinct().filter(period_step(F.col("series")).isNotNull())
     start = schedule_start(F.col("series"))
     stop = as_of_ts - F.expr("INTERVAL 1 MICROSECOND")

@@ -29,14 +29,18 @@ def _day(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    """Start of a UTC day, whatever the time zone of this machine."""
+    return dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+
+
 def _days_between(first: str | dt.date | None, last: str | dt.date | None) -> F.Column:
     """valid_time on a UTC date in [first, last]; half-open timestamps so Parquet can prune."""
     cond = F.lit(True)
     if first is not None:
-        cond = cond & (F.col("valid_time") >= F.lit(dt.datetime.combine(_day(first), dt.time())))
+        cond = cond & (F.col("valid_time") >= F.lit(_midnight(_day(first))))
     if last is not None:
-        end = dt.datetime.combine(_day(last) + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col("valid_time") < F.lit(end))
+        cond = cond & (F.col("valid_time") < F.lit(_midnight(_day(last) + dt.timedelta(days=1))))
     return cond
 
 
@@ -252,9 +256,9 @@ def quarter_bounds(year: int, quarter: int) -> tuple[dt.date, dt.date]:
 
 def midpoint_quarter(spark: SparkSession, root: str) -> tuple[int, int]:
     """The quarter holding the midpoint of the landed time range (one scalar aggregate)."""
-    lo, hi = read_table(spark, root, "era5_instant").agg(F.min("valid_time"), F.max("valid_time")).first()
-    mid = lo + (hi - lo) / 2
-    return mid.year, (mid.month - 1) // 3 + 1
+    low, high = (F.unix_micros(f("valid_time")) for f in (F.min, F.max))
+    middle = F.timestamp_micros(low + F.floor((high - low) / 2))
+    return tuple(read_table(spark, root, "era5_instant").agg(F.year(middle), F.quarter(middle)).first())
 
 
 def era5_period_pack(
@@ -284,10 +288,10 @@ def era5_period_pack(
         lo, hi = quarter_bounds(year, q)
     merged = ra.drop_empty_times(_merged(spark, root, lo, hi, box), ra.RAW_VALUES)
     if custom:
-        span = merged.agg(F.min("valid_time"), F.max("valid_time")).first()
+        span = merged.agg(*(F.date_format(f("valid_time"), "yyyy-MM-dd") for f in (F.min, F.max))).first()
         if span[0] is None:
             return ra.quantize(merged, F.lit(None).cast("string"))
-        name = f"{region}_{span[0]:%Y-%m-%d}_to_{span[1]:%Y-%m-%d}"
+        name = f"{region}_{span[0]}_to_{span[1]}"
     else:
         name = f"NorthAmerican{year}_Q{q}"
     return ra.quantize(merged, F.lit(name))
