@@ -52,3 +52,12 @@ def test_new_files_need_a_time_and_no_successful_download(spark):
     assert got == {("1D", "20240301T013000-02-x-1D.json", "02"), ("1D", "20240301T020000-01-x-1D.json", "01")}
     settled = feed.settled_files(feed.new_files(pages(spark), ledger), hold_back=1).collect()
     assert [r.href for r in settled] == ["20240301T013000-02-x-1D.json"]
+
+
+def test_attributes_are_parsed_one_by_one(spark):
+    # made up for the test: names that end in href, ">" within a value, numeric references
+    page = """<a data-href="no.json">x</a> <a title="a>b" href="yes.json">y</a> <a href="dot&#46;json">z</a>
+    <a class=c data-href='n.json' href='hex&#x2e;json'>h</a> <abbr href="abbr.json">q</abbr>"""
+    df = spark.createDataFrame([("p", dt.datetime(2024, 3, 2), page)], "page_url string, fetched_at timestamp, html string")
+    got = [r.href for r in listing.listing_links(df).orderBy("position").collect()]
+    assert got == ["yes.json", "dot.json", "hex.json"]
