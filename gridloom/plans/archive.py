@@ -188,8 +188,8 @@ def convert_pww_archive(spark: SparkSession, root: str, box="CONUS", out_path: s
     """
     out_path = out_path or fresh_folder(spark, "decoded-archive")
     convert_archive(_pww(spark, root), out_path, box).write.mode("overwrite").parquet(f"{out_path}_failed")
-    columns = ["path", "valid_time", "station", "latitude", "longitude", "name"] + [VARIABLES[c][0] for c in CONVERTED_CODES]
-    return spark.read.parquet(out_path).select(*columns)
+    # A box without stations leaves no file to take the columns from.
+    return spark.read.schema(decoded_archive(_pww(spark, root), box).schema).parquet(out_path)
 
 
 def convert_archive(archive: DataFrame, out_path: str, box="CONUS") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of, _sources, shift_times
+from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of, _sources, must_open, shift_times
 
 MAGIC = 34280
 VERSION = 4
@@ -183,7 +183,7 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(CELL_SCHEMA)
     for path, buf, start, stop in _sources(batches):
         if buf is None:
-            continue
+            raise OSError(f"cannot open {path}")
         f = parse(buf)
         if not f.valid or f.times * f.points == 0:
             continue
@@ -218,7 +218,7 @@ def catalog(archive: DataFrame, day_shift: int = 0) -> DataFrame:
 def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
     """Time ranges ``path, t0, t1`` of every valid file listed by path, each about
     ``cells_per_split`` cells, spread over a fixed number of partitions."""
-    cat = catalog(archive.select("path")).filter(F.col("valid") & (F.col("times") > 0))
+    cat = catalog(archive.select("path")).filter(must_open(F.col("valid") & (F.col("times") > 0)))
     per_split = F.greatest(F.floor(F.lit(cells_per_split) / F.greatest(F.col("locations"), F.lit(1))), F.lit(1)).cast("int")
     starts = cat.select("path", "times", per_split.alias("n"), F.explode(F.sequence(F.lit(0), F.col("times") - 1, per_split)).alias("t0"))
     splits = starts.select("path", "t0", F.least(F.col("t0") + F.col("n"), F.col("times")).alias("t1"))

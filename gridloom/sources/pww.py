@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -350,7 +350,7 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(CELL_SCHEMA)
     for path, buf, start, stop in _sources(batches):
         if buf is None:
-            continue
+            raise OSError(f"cannot open {path}")
         f = parse(buf, with_stations=False) if isinstance(buf, bytes) else parse_file(path, buf, False)
         if not f.valid or f.times * f.locations * len(f.codes) == 0:
             continue
@@ -379,7 +379,7 @@ def _station_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     schema = _arrow(STATION_SCHEMA)
     for path, buf in _files(batches):
         if buf is None:
-            continue
+            raise OSError(f"cannot open {path}")
         f = parse(buf)
         if not f.valid or f.locations == 0:
             continue
@@ -419,7 +419,7 @@ def _observation_rows(codes: list[int], with_names: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, buf, start, stop in _sources(batches):
             if buf is None:
-                continue
+                raise OSError(f"cannot open {path}")
             f = parse(buf, with_names) if isinstance(buf, bytes) else parse_file(path, buf, with_names)
             if not f.valid or f.times * f.locations == 0:
                 continue
@@ -459,9 +459,22 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 
 
 def _files_of(archive: DataFrame) -> DataFrame:
-    """The archive's ``path`` and, when it has one, ``content`` column."""
-    ship_library(archive.sparkSession)
-    return archive.select(*[c for c in ("path", "content") if c in archive.columns])
+    """The archive's ``path`` and, when it has one, ``content`` column.
+
+    A list of paths is small however much the files hold, so it is spread over
+    many tasks instead of keeping the few partitions it came with.
+    """
+    spark = archive.sparkSession
+    ship_library(spark)
+    if "content" in archive.columns:
+        return archive.select("path", "content")
+    return archive.select("path").repartition(4 * max(spark.sparkContext.defaultParallelism, 1), "path")
+
+
+def must_open(valid: Column) -> Column:
+    """``valid``, but a catalogued file that couldn't be opened fails the job: it may hold rows."""
+    lost = F.raise_error(F.concat(F.lit("cannot open "), F.col("path")))
+    return F.when(F.col("reason") == "unreadable", lost).otherwise(valid)
 
 
 def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
@@ -471,7 +484,7 @@ def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> D
     over a fixed number of partitions, so a single large file is decoded by
     many tasks at once.
     """
-    cat = catalog(archive.select("path")).filter(F.col("valid") & (F.col("times") > 0))
+    cat = catalog(archive.select("path")).filter(must_open(F.col("valid") & (F.col("times") > 0)))
     per_time = F.greatest(F.col("locations") * F.size("variables"), F.lit(1)).cast("bigint")
     per_split = F.greatest(F.floor(F.lit(cells_per_split) / per_time), F.lit(1)).cast("int")
     starts = cat.select(
