@@ -109,16 +109,27 @@ def hrrr_wide(messages: DataFrame) -> DataFrame:
 
 
 def hrrr_forecast_products(messages: DataFrame, region: str = "CONUS") -> DataFrame:
-    """Coded regional forecasts: leads 1-48 of every 12Z run, one product per run."""
+    """Coded regional forecasts: leads 1-48 of every 12Z run, one product per run.
+
+    A point is told by its position, as its y and x may be missing in some messages.
+    """
     long_runs = messages.filter(
         (F.hour("run_time") == HRRR_LONG_RUN_HOUR) & F.col("lead_hours").between(1, 48)
     )
-    wide = hrrr_wide(long_runs)
+    keys, grid = ["run_time", "valid_time", "latitude", "longitude"], ["y", "x"]
+    wide = pivot_fields(long_runs.filter(F.col("source") == "hrrr"), HRRR_FIELDS, keys, grid)
     name = F.concat(
         F.date_format("run_time", "yyyy-MM-dd"), F.lit(f"T{HRRR_LONG_RUN_HOUR}Z_sfc_48_{region}")
     )
     return wide.select(
-        name.alias("product"), "run_time", "valid_time", "y", "x", "latitude", "longitude", *hrrr_codes()
+        name.alias("product"),
+        "run_time",
+        "valid_time",
+        "y",
+        "x",
+        "latitude",
+        signed_longitude("longitude").alias("longitude"),
+        *hrrr_codes(),
     )
 
 
@@ -198,16 +209,20 @@ def expand_leads(messages: DataFrame) -> DataFrame:
 def canonical_order(messages: DataFrame) -> DataFrame:
     """Product order of each run's (valid time, point) entries, as a 1-based ``seq``.
 
-    GFS orders points by their ``who_am_i`` string, HRRR by y then x; points
-    without a position come last.  Entries
-    are ranked inside each time slice, and each slice is offset by the number of
+    GFS orders points by their ``who_am_i`` string, HRRR by y then x; points with
+    a NaN coordinate, and HRRR points that lack y or x, come last in their time
+    slice, by latitude and longitude.  Entries are ranked inside each time slice, and each slice is offset by the number of
     entries in the run's earlier slices (a running sum over the small table of
     slice sizes), so no task sorts a whole run.
     """
     lon = signed_longitude("longitude")
-    entries = messages.select("source", "run_time", "valid_time", "latitude", "longitude", "y", "x").distinct()
-    entries = entries.withColumn("who_am_i", F.when(F.col("source") == "gfs", who_am_i(F.col("latitude"), lon)))
-    order = [F.col(c).asc_nulls_last() for c in ("who_am_i", "y", "x", "latitude", "longitude")]
+    entry = ["source", "run_time", "valid_time", "latitude", "longitude"]
+    entries = messages.groupBy(*entry).agg(F.max("y").alias("y"), F.max("x").alias("x"))
+    is_gfs = F.col("source") == "gfs"
+    off_grid = ~is_gfs & (F.col("y").isNull() | F.col("x").isNull())
+    unplaced = F.isnan("latitude") | F.isnan("longitude") | off_grid
+    placed = [F.when(~unplaced & is_gfs, who_am_i(F.col("latitude"), lon)), *(F.when(~unplaced & ~is_gfs, F.col(c)) for c in ("y", "x"))]
+    order = [unplaced, *placed, "latitude", "longitude"]
     in_slice = Window.partitionBy("source", "run_time", "valid_time").orderBy(*order)
     ranked = entries.withColumn("pos", F.row_number().over(in_slice))
     sizes = entries.groupBy("source", "run_time", "valid_time").agg(F.count("*").alias("n"))

@@ -4,7 +4,7 @@ WITH m AS (
     WHERE source = 'hrrr' AND hour(timezone('UTC', run_time)) = 12 AND lead_hours BETWEEN 1 AND 48
 ),
 w AS (
-    SELECT run_time, valid_time, y, x, max(latitude) AS latitude, max(longitude) AS longitude,
+    SELECT run_time, valid_time, latitude, longitude, max(y) AS y, max(x) AS x,
            max(CASE WHEN variable = 'TMP' AND level_type = 'heightAboveGround' AND level = 2 THEN v END) AS tmp,
            max(CASE WHEN variable = 'DPT' AND level_type = 'heightAboveGround' AND level = 2 THEN v END) AS dpt,
            max(CASE WHEN variable = 'UGRD' AND level_type = 'heightAboveGround' AND level = 10 THEN v END) AS u10,
@@ -17,10 +17,11 @@ w AS (
            max(CASE WHEN variable = 'CPOFP' AND level_type = 'surface' AND level = 0 THEN v END) AS cpofp,
            max(CASE WHEN variable = 'TCDC' AND level_type = 'atmosphere' AND level = 0 THEN v END) AS tcdc,
            max(CASE WHEN variable = 'unknown' AND level_type = 'atmosphere' AND level = 0 THEN v END) AS smoke
-    FROM m GROUP BY run_time, valid_time, y, x
+    FROM m GROUP BY run_time, valid_time, latitude, longitude
 )
 SELECT strftime(timezone('UTC', run_time), '%Y-%m-%d') || 'T12Z_sfc_48_CONUS' AS product,
-       run_time, valid_time, y, x, latitude, longitude,
+       run_time, valid_time, y, x, latitude,
+       CASE WHEN longitude > 180 THEN longitude - 360 ELSE longitude END AS longitude,
        CASE WHEN round_even((tmp - 273.15e0) * (9e0 / 5e0) + 32e0 + 115e0, 0) BETWEEN 0 AND 254 THEN CAST(round_even((tmp - 273.15e0) * (9e0 / 5e0) + 32e0 + 115e0, 0) AS SMALLINT) END AS c102,
        CASE WHEN round_even((dpt - 273.15e0) * (9e0 / 5e0) + 32e0 + 115e0, 0) BETWEEN 0 AND 254 THEN CAST(round_even((dpt - 273.15e0) * (9e0 / 5e0) + 32e0 + 115e0, 0) AS SMALLINT) END AS c104,
        CASE WHEN round_even(sqrt(u10 * u10 + v10 * v10) * 2.23694e0, 0) BETWEEN 0 AND 254 THEN CAST(round_even(sqrt(u10 * u10 + v10 * v10) * 2.23694e0, 0) AS SMALLINT) END AS c106,
