@@ -47,13 +47,63 @@ def clean(rows: DataFrame) -> DataFrame:
     return placed.dropna(subset=needed).dropDuplicates()
 
 
-def resolve_cells(cleaned: DataFrame) -> DataFrame:
+def _issue() -> Column:
+    """Of several values of a cell, the one that is largest in this order counts."""
+    return F.struct("url", "feature_index")
+
+
+def resolve_cells(cleaned: DataFrame, keys: list[str] = CELL) -> DataFrame:
     """One value per product, time and point: the row from the URL that sorts last wins
     (a reissued snapshot replaces the first issue), then the last feature in it."""
     value = F.struct("ex", "ey", F.col("distance_nearest_station").alias("near"))
-    order = F.struct("url", "feature_index")
-    cells = cleaned.groupBy(*CELL).agg(F.max_by(value, order).alias("v"))
-    return cells.select(*CELL, "v.ex", "v.ey", "v.near")
+    cells = cleaned.groupBy(*keys).agg(F.max_by(value, _issue()).alias("v"))
+    return cells.select(*keys, "v.ex", "v.ey", "v.near")
+
+
+def fields_at_points(cleaned: DataFrame, points: DataFrame) -> DataFrame:
+    """The field at every position of ``points (latitude, longitude)`` in every snapshot of each model.
+
+    Repeated positions count once.  A position without a field value has NULLs;
+    latitudes and longitudes are never recombined into positions that aren't listed.
+    """
+    keys = ["model", "valid_time", "latitude", "longitude"]
+    listed = points.select("latitude", "longitude").dropna().distinct()
+    # Every position belongs to every snapshot, so the result itself has this size.
+    grid = cleaned.select("model", "valid_time").distinct().crossJoin(listed)
+    found = grid.join(resolve_cells(cleaned, keys), keys, "left")
+    return found.select(product_name(F.col("valid_time"), F.col("model")).alias("product"), *keys, "ex", "ey")
+
+
+def compare_models(cleaned: DataFrame, one: str = "1D", other: str = "3D") -> DataFrame:
+    """Per point, two models over the snapshots in which both have a value there: mean and peak
+    strength, the time of the first peak, and the root mean square of their vector difference."""
+    pair = {}
+    for m in (one, other):
+        mine = F.col("model") == m
+        pair[m] = F.max_by(F.when(mine, F.struct(*(F.col(c).cast("double").alias(c) for c in ("ex", "ey")))), F.when(mine, _issue()))
+    shared = (
+        cleaned.where(F.col("model").isin(one, other))
+        .groupBy("valid_time", "longitude", "latitude")
+        .agg(pair[one].alias("a"), pair[other].alias("b"))
+        .where("a IS NOT NULL AND b IS NOT NULL")
+    )
+    off_x, off_y = F.col("b.ex") - F.col("a.ex"), F.col("b.ey") - F.col("a.ey")
+    strengths = shared.select(
+        "valid_time",
+        "longitude",
+        "latitude",
+        *(F.sqrt(F.col(f"{s}.ex") * F.col(f"{s}.ex") + F.col(f"{s}.ey") * F.col(f"{s}.ey")).alias(s) for s in ("a", "b")),
+        (off_x * off_x + off_y * off_y).alias("off"),
+    )
+    names = (("a", one.lower()), ("b", other.lower()))
+    earliest = -F.unix_micros("valid_time")
+    return strengths.groupBy("longitude", "latitude").agg(
+        F.count("*").alias("snapshots"),
+        *(F.avg(s).alias(f"mean_{m}") for s, m in names),
+        *(F.max(s).alias(f"peak_{m}") for s, m in names),
+        *(F.max_by("valid_time", F.struct(F.col(s), earliest)).alias(f"peak_{m}_time") for s, m in names),
+        F.sqrt(F.avg("off")).alias("vector_rmse"),
+    )
 
 
 def dense_fields(cleaned: DataFrame) -> DataFrame:

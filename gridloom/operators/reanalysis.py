@@ -85,16 +85,47 @@ def merge_groups(
     aggregate on the map side.  Each side holds a key at most once, so ``max``
     just picks that side's value; NaN becomes NULL first.
     """
-    key = ["delivery", *GRID_KEY]
     winners = first_delivery(instant, accum, maximum)
+    kept = keep_first_delivery(_stacked(instant, accum, maximum, box), winners)
+    return kept.groupBy("delivery", *GRID_KEY).agg(*[F.max(c).alias(c) for c in RAW_VALUES])
+
+
+def _stacked(instant: DataFrame, accum: DataFrame, maximum: DataFrame, box=None) -> DataFrame:
+    """The rows of the three tables below each other, NaN as NULL, absent columns NULL."""
     where = in_box(box) if box is not None else F.lit(True)
     sides = [
-        t.filter(where).select(*key, *[finite(c).alias(c) for c in cols])
+        t.filter(where).select("delivery", *GRID_KEY, *[finite(c).alias(c) for c in cols])
         for t, cols in ((instant, INSTANT_VALUES), (accum, ACCUM_VALUES), (maximum, MAX_VALUES))
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
-    kept = keep_first_delivery(stacked, winners)
-    return kept.groupBy(*key).agg(*[F.max(c).alias(c) for c in RAW_VALUES])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+
+
+def revised_days(instant: DataFrame, accum: DataFrame, maximum: DataFrame) -> DataFrame:
+    """Days with hours delivered more than once, and how the last delivery changes their codes.
+
+    Per such hour the delivery that products use, whose name sorts first, is
+    compared with the one whose name sorts last.  Raw differences too small to
+    alter a code don't count.
+    """
+    held = reduce(DataFrame.unionByName, [t.select("valid_time", "delivery") for t in (instant, accum, maximum)])
+    twice = held.groupBy("valid_time").agg(F.min("delivery").alias("first"), F.max("delivery").alias("last")).where("first < last")
+    rows = _stacked(instant, accum, maximum).join(twice, "valid_time")
+    sides = ("first", "last")
+    points = rows.where(F.col("delivery").isin(F.col("first"), F.col("last"))).groupBy(*GRID_KEY).agg(
+        *(F.max(F.when(F.col("delivery") == F.col(side), F.col(c))).alias(f"{side}_{c}") for side in sides for c in RAW_VALUES)
+    )
+    coded = {side: F.array(*era5_codes({c: F.col(f"{side}_{c}") for c in RAW_VALUES})).alias(side) for side in sides}
+    cells = points.select("valid_time", *coded.values()).select("valid_time", F.inline(F.arrays_zip(*sides)))
+    old, new = F.col("first"), F.col("last")
+    days = cells.groupBy(F.to_date("valid_time").alias("day")).agg(
+        F.count_distinct("valid_time").alias("hours"),
+        F.count("*").alias("cells"),
+        F.count_if(old != new).alias("changed"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("gained"),
+        F.count_if(old.isNotNull() & new.isNull()).alias("lost"),
+        F.max(F.abs(new - old)).cast("int").alias("max_change"),
+    )
+    return days.withColumn("rebuild", F.col("changed") + F.col("gained") + F.col("lost") > 0)
 
 
 def quantize(merged: DataFrame, product: F.Column) -> DataFrame:

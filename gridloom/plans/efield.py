@@ -4,7 +4,9 @@ fields and their axes."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridloom.functions.names import signed_longitude
 from gridloom.operators import efield as ef
 from gridloom.session import fresh_folder, read_table
 from gridloom.sources import export
@@ -32,6 +34,20 @@ def efield_daily_fields(spark: SparkSession, root: str, out_dir: str | None = No
     return stored
 
 
+def efield_at_grid_points(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
+    """The field of every snapshot at listed points, by default those of the global forecast grid,
+    so that it lines up with the weather there."""
+    if points is None:
+        grid = read_table(spark, root, "grid_points").where(F.col("grid") == "gfs")
+        points = grid.select("latitude", signed_longitude("longitude").alias("longitude"))
+    return ef.fields_at_points(ef.clean(_rows(spark, root)), points)
+
+
+def efield_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How far the 1D and 3D field models differ at each point over the snapshots they share."""
+    return ef.compare_models(ef.clean(_rows(spark, root)))
+
+
 def index_axes(spark: SparkSession, root: str) -> DataFrame:
     """Zero-based time and point positions of every daily field product."""
     return ef.index_axes(_rows(spark, root))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.functions.codes import finite, speed
 from gridloom.functions.names import signed_longitude
 from gridloom.operators import derive
 from gridloom.operators import forecast as fc
-from gridloom.operators.reanalysis import merge_groups
+from gridloom.operators.reanalysis import first_delivery, keep_first_delivery, merge_groups
 from gridloom.operators.stations import attach_stations
 from gridloom.session import read_table
 
@@ -48,6 +49,39 @@ def reanalysis_observations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors against reanalysis per source, lead time and quantity, in K and m/s.
+
+    A forecast is compared at its valid time with the reanalysis of the nearest
+    quarter degree; pairs with either side missing are left out.
+    """
+    fields = {name: fc.GFS_FIELDS[name] for name in ("TMP", "DPT", "U10", "V10")}
+    wanted = fc.select_fields(read_table(spark, root, "grib_messages"), fields)
+    forecasts = fc.pivot_fields(wanted, fields, ["source", "run_time", "lead_hours", "valid_time", "latitude", "longitude"])
+
+    def nearest(degrees: Column) -> Column:
+        return F.floor(degrees * 4 + 0.5) / 4
+
+    instant = read_table(spark, root, "era5_instant").select("delivery", "valid_time", "latitude", "longitude", "t2m", "d2m", "u10", "v10")
+    truth = keep_first_delivery(instant, first_delivery(instant)).select(
+        "valid_time", "latitude", "longitude", finite("t2m").alias("t"), finite("d2m").alias("d"), speed(finite("u10"), finite("v10")).alias("w")
+    )
+    met = forecasts.withColumns({"latitude": nearest(F.col("latitude")), "longitude": nearest(signed_longitude("longitude"))}).join(
+        truth, ["valid_time", "latitude", "longitude"]
+    )
+    sides = {
+        "temperature": (F.col("TMP"), F.col("t")),
+        "dewpoint": (F.col("DPT"), F.col("d")),
+        "wind_speed": (speed(F.col("U10"), F.col("V10")), F.col("w")),
+    }
+    pairs = met.select(
+        "source", "lead_hours", F.inline(F.array(*(F.struct(F.lit(q).alias("quantity"), (f - t).alias("off")) for q, (f, t) in sides.items())))
+    )
+    return pairs.where("off IS NOT NULL").groupBy("source", "lead_hours", "quantity").agg(
+        F.count("*").alias("pairs"), F.avg("off").alias("bias"), F.avg(F.abs("off")).alias("mae"), F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse")
+    )
+
+
 def forecast_observations(spark: SparkSession, root: str) -> DataFrame:
     """Global and regional forecasts per run, valid time and point, unrounded.
 

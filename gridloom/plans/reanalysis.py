@@ -236,6 +236,11 @@ def era5_daily_products(
     return passing_products(*gated_days(spark, root, first, last, box))
 
 
+def era5_revised_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose later delivery changes the stored product, so that an operator knows what to rebuild."""
+    return ra.revised_days(*(read_table(spark, root, n) for n in ("era5_instant", "era5_accum", "era5_max")))
+
+
 def era5_custom_range_pack(
     spark: SparkSession, root: str, first="2024-03-01", last="2024-03-10", region: str = "Texas"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from gridloom.plans import efield, reference_sql
 from oracle import assert_matches
 
 
-@pytest.mark.parametrize("name", ["efield_daily_fields", "index_axes", "efield_missing_snapshots"])
+@pytest.mark.parametrize("name", ["efield_daily_fields", "index_axes", "efield_missing_snapshots", "efield_at_grid_points", "efield_model_comparison"])
 def test_matches_reference_sql(spark, roots, name):
     for root in roots:
         assert_matches(getattr(efield, name)(spark, root), root, reference_sql(name))

@@ -14,3 +14,8 @@ def test_reanalysis_in_physical_units(spark, roots):
 def test_forecasts_in_physical_units(spark, roots):
     for root in roots:
         assert assert_matches(observations.forecast_observations(spark, root), root, reference_sql("forecast_observations")) > 0
+
+
+def test_forecast_errors(spark, roots):
+    for root in roots:
+        assert assert_matches(observations.forecast_verification(spark, root), root, reference_sql("forecast_verification")) > 0

@@ -10,6 +10,7 @@ from oracle import assert_matches
 JOBS = [
     "era5_custom_range_pack",
     "era5_daily_gate",
+    "era5_revised_days",
     "station_daily_range",
     "conform_observations",
     "build_stations",
