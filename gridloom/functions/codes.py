@@ -209,3 +209,8 @@ def decode(code: int, b: str | Column) -> Column:
     if code < 1000:
         return F.when(b != F.lit(float(MISSING_BYTE)), v)
     return v
+
+
+def decode_any(variable: str | Column, b: str | Column) -> Column:
+    """Physical value of stored byte ``b`` where the variable differs from row to row."""
+    return F.coalesce(*(F.when(col(variable) == code, decode(code, b)) for code in sorted(BYTE_CODES)))

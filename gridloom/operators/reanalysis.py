@@ -46,9 +46,14 @@ def conform(instant: DataFrame) -> DataFrame:
     )
 
 
+def named_box(box: tuple[float, float, float, float] | str) -> tuple[float, float, float, float]:
+    """The (north, west, south, east) bounds of a box given by name or bounds."""
+    return BOXES[box] if isinstance(box, str) else tuple(box)
+
+
 def in_box(box: tuple[float, float, float, float] | str) -> F.Column:
     """Predicate for a [north, west, south, east] box, edges included."""
-    north, west, south, east = BOXES[box] if isinstance(box, str) else box
+    north, west, south, east = named_box(box)
     return F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
 
 

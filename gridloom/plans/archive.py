@@ -3,12 +3,14 @@ grid shapes, conversion to physical units and the quality and climate checks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.codes import VARIABLES, decode
+from gridloom.functions.codes import VARIABLES, decode, decode_any, finite
 from gridloom.operators import stats
-from gridloom.operators.reanalysis import in_box
+from gridloom.operators.reanalysis import named_box
 from gridloom.session import fresh_folder, read_table
 from gridloom.sources import b3d, pww
 
@@ -166,9 +168,41 @@ def efield_profile(spark: SparkSession, root: str) -> DataFrame:
     return stats.efield_file_profile(b3d.catalog(archive), b3d.cells(archive))
 
 
+def _micros(moment: str | dt.datetime) -> int:
+    """Unix microseconds of a time, taken as UTC unless it names another zone."""
+    moment = dt.datetime.fromisoformat(str(moment))
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def archive_event_window(
+    spark: SparkSession, root: str, first="2024-02-26 12:00:00", last="2024-02-27 12:00:00", box="Texas"
+) -> DataFrame:
+    """All that the weather and field archives hold between two times inside a box, in physical units.
+
+    One row per file, time, location and variable: weather variables are named by
+    their code, field components ``ex`` and ``ey``.  Missing values stay as NULL.
+    """
+    window = pww.Window(_micros(first), _micros(last), named_box(box))
+    place = ("valid_time", "latitude", "longitude")
+    weather = pww.cells(_pww(spark, root), window=window, placed=True).select(
+        "path",
+        "time_index",
+        F.col("station").alias("location"),
+        F.col("variable").cast("string").alias("variable"),
+        *place,
+        decode_any("variable", "code").alias("value"),
+    )
+    components = F.array(*(F.struct(F.lit(c).alias("variable"), finite(c).alias("value")) for c in ("ex", "ey")))
+    fields = b3d.cells(_b3d(spark, root), window=window).select(
+        "path", "time_index", F.col("point").alias("location"), *place, F.inline(components)
+    )
+    return weather.unionByName(fields)
+
+
 def decoded_archive(archive: DataFrame, box="CONUS") -> DataFrame:
     """Valid PWW files decoded to physical units, cropped to ``box`` (edges included)."""
-    obs = pww.observations(archive, CONVERTED_CODES, with_names=True).filter(in_box(box))
+    obs = pww.observations(archive, CONVERTED_CODES, with_names=True, window=pww.Window(box=named_box(box)))
     return obs.select(
         "path",
         "valid_time",

@@ -24,12 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.sources.pww import CATALOG_SCHEMA, TS, _arrow, _files, _files_of, _sources, must_open, shift_times
+from gridloom.sources.pww import (
+    CATALOG_SCHEMA,
+    EVERYTHING,
+    TS,
+    Window,
+    _arrow,
+    _files,
+    _files_of,
+    _sources,
+    blocks,
+    must_open,
+    shift_times,
+)
 
 MAGIC = 34280
 VERSION = 4
 UNIT_MICROS = {0: 1_000, 1: 1_000_000}  # offset unit code -> microseconds per unit
-ROWS_PER_BATCH = 1 << 20
 CELLS_PER_SPLIT = 1 << 24  # about 128 MB of records per task when reading by path
 
 
@@ -179,35 +190,36 @@ def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(rows, schema=_arrow(CATALOG_SCHEMA))
 
 
-def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cell_rows(window: Window):
     schema = _arrow(CELL_SCHEMA)
-    for path, buf, start, stop in _sources(batches):
-        if buf is None:
-            raise OSError(f"cannot open {path}")
-        f = parse(buf)
-        if not f.valid or f.times * f.points == 0:
-            continue
-        ex, ey = components(buf, f)
-        stop = f.times if stop is None else min(stop, f.times)
-        per_batch = max(1, ROWS_PER_BATCH // f.points)
-        for t0 in range(start, stop, per_batch):
-            t1 = min(stop, t0 + per_batch)
-            t_idx = np.repeat(np.arange(t0, t1, dtype=np.int32), f.points)
-            pt = np.tile(np.arange(f.points, dtype=np.int32), t1 - t0)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(t_idx.size, path, dtype=object), type=pa.string()),
-                    pa.array(t_idx),
-                    pa.array(f.micros[t_idx], type=TS),
-                    pa.array(pt),
-                    pa.array(f.longitude[pt]),
-                    pa.array(f.latitude[pt]),
-                    pa.array(f.distance[pt]),
-                    _floats(ex[t0:t1].reshape(-1)),
-                    _floats(ey[t0:t1].reshape(-1)),
-                ],
-                schema=schema,
-            )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, buf, start, stop in _sources(batches):
+            if buf is None:
+                raise OSError(f"cannot open {path}")
+            f = parse(buf)
+            if not f.valid or f.times * f.points == 0:
+                continue
+            ex, ey = components(buf, f)
+            for times, points in blocks(window, f.micros, f.latitude, f.longitude, 1, start, stop):
+                t_idx = np.repeat(times, len(points))
+                pt = np.tile(points, len(times))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(t_idx.size, path, dtype=object), type=pa.string()),
+                        pa.array(t_idx),
+                        pa.array(f.micros[t_idx], type=TS),
+                        pa.array(pt),
+                        pa.array(f.longitude[pt]),
+                        pa.array(f.latitude[pt]),
+                        pa.array(f.distance[pt]),
+                        _floats(ex[times][:, points].reshape(-1)),
+                        _floats(ey[times][:, points].reshape(-1)),
+                    ],
+                    schema=schema,
+                )
+
+    return run
 
 
 def catalog(archive: DataFrame, day_shift: int = 0) -> DataFrame:
@@ -215,22 +227,24 @@ def catalog(archive: DataFrame, day_shift: int = 0) -> DataFrame:
     return shift_times(_files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA), day_shift, ("first_time", "last_time"))
 
 
-def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
+def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT, window: Window = EVERYTHING) -> DataFrame:
     """Time ranges ``path, t0, t1`` of every valid file listed by path, each about
     ``cells_per_split`` cells, spread over a fixed number of partitions."""
-    cat = catalog(archive.select("path")).filter(must_open(F.col("valid") & (F.col("times") > 0)))
+    cat = catalog(archive.select("path")).filter(must_open(F.col("valid") & (F.col("times") > 0))).filter(window.reaches())
     per_split = F.greatest(F.floor(F.lit(cells_per_split) / F.greatest(F.col("locations"), F.lit(1))), F.lit(1)).cast("int")
     starts = cat.select("path", "times", per_split.alias("n"), F.explode(F.sequence(F.lit(0), F.col("times") - 1, per_split)).alias("t0"))
     splits = starts.select("path", "t0", F.least(F.col("t0") + F.col("n"), F.col("times")).alias("t1"))
     return splits.repartition(max(archive.sparkSession.sparkContext.defaultParallelism, 1), "path", "t0")
 
 
-def cells(archive: DataFrame, day_shift: int = 0) -> DataFrame:
-    """Cells of every valid file: time, point, position, station distance, Ex and Ey (NaN as NULL).
+def cells(archive: DataFrame, day_shift: int = 0, window: Window = EVERYTHING) -> DataFrame:
+    """Cells of every valid file inside ``window``: time, point, position, station distance, Ex and Ey
+    (NaN as NULL).
 
     Files given by ``path`` only are read in time-range splits spread over many tasks.
     ``day_shift`` undoes a whole-day shift of the stored time origin.
     """
+    window = window.moved(day_shift)
     files = _files_of(archive)
-    readable = files if "content" in files.columns else file_splits(files)
-    return shift_times(readable.mapInArrow(_cell_rows, CELL_SCHEMA), day_shift)
+    readable = files if "content" in files.columns else file_splits(files, window=window)
+    return shift_times(readable.mapInArrow(_cell_rows(window), CELL_SCHEMA), day_shift)

@@ -23,6 +23,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -230,6 +231,10 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 
+PLACED_CELL_SCHEMA = T.StructType(
+    [*CELL_SCHEMA.fields, T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())]
+)
+
 STATION_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -314,11 +319,49 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object]]:
         yield path, buf
 
 
-def _time_chunks(times: int, per_time: int, start: int = 0, stop: int | None = None) -> Iterator[tuple[int, int]]:
-    stop = times if stop is None else min(stop, times)
-    step = max(1, ROWS_PER_BATCH // max(per_time, 1))
-    for t0 in range(start, stop, step):
-        yield t0, min(stop, t0 + step)
+class Window(NamedTuple):
+    """The part of an archive to read: times in Unix microseconds and a (north, west, south, east)
+    box, all edges included; None sets no bound."""
+
+    first: int | None = None
+    last: int | None = None
+    box: tuple[float, float, float, float] | None = None
+
+    def moved(self, days: int) -> Window:
+        """The window in the times of files that were written ``days`` later than true."""
+        return self._replace(**{k: v + days * 86_400_000_000 for k, v in (("first", self.first), ("last", self.last)) if v is not None})
+
+    def reaches(self) -> Column:
+        """Whether a catalogued file's stations can lie inside the box (a NaN bound tells nothing)."""
+        if self.box is None:
+            return F.lit(True)
+        north, west, south, east = self.box
+        sides = (("latitude", south, north), ("longitude", west, east))
+        found = F.lit(True)
+        for axis, low, high in sides:
+            found &= (F.nanvl(f"min_{axis}", F.lit(low)) <= high) & (F.col(f"max_{axis}") >= low)
+        return found
+
+
+EVERYTHING = Window()
+
+
+def blocks(
+    window: Window, micros: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, per_point: int, start: int = 0, stop: int | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Time and point positions of one file that lie in ``window``, in batches of bounded size."""
+    times = np.arange(start, len(micros) if stop is None else min(stop, len(micros)), dtype=np.int32)
+    points = np.arange(len(latitude), dtype=np.int32)
+    if window.first is not None:
+        times = times[micros[times] >= window.first]
+    if window.last is not None:
+        times = times[micros[times] <= window.last]
+    if window.box is not None:
+        north, west, south, east = window.box
+        points = points[(latitude >= south) & (latitude <= north) & (longitude >= west) & (longitude <= east)]
+    step = max(1, ROWS_PER_BATCH // max(per_point * len(points), 1))
+    for i in range(0, len(times) if len(points) else 0, step):
+        yield times[i : i + step], points
 
 
 # ---------------------------------------------------------------- partition functions
@@ -346,33 +389,37 @@ def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(rows, schema=_arrow(CATALOG_SCHEMA))
 
 
-def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = _arrow(CELL_SCHEMA)
-    for path, buf, start, stop in _sources(batches):
-        if buf is None:
-            raise OSError(f"cannot open {path}")
-        f = parse(buf, with_stations=False) if isinstance(buf, bytes) else parse_file(path, buf, False)
-        if not f.valid or f.times * f.locations * len(f.codes) == 0:
-            continue
-        nv, nl = len(f.codes), f.locations
-        cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * nl, offset=f.payload_offset)
-        cube = cube.reshape(f.times, nv, nl)
-        codes = np.asarray(f.codes, dtype=np.int16)
-        for t0, t1 in _time_chunks(f.times, nv * nl, start, stop):
-            nt = t1 - t0
-            block = cube[t0:t1].reshape(-1)
-            t_idx = np.repeat(np.arange(t0, t1, dtype=np.int32), nv * nl)
-            yield pa.RecordBatch.from_arrays(
-                [
+def _cell_rows(window: Window, placed: bool):
+    schema = _arrow(PLACED_CELL_SCHEMA if placed else CELL_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, buf, start, stop in _sources(batches):
+            if buf is None:
+                raise OSError(f"cannot open {path}")
+            f = parse(buf, with_stations=False) if isinstance(buf, bytes) else parse_file(path, buf, False)
+            if not f.valid or f.times * f.locations * len(f.codes) == 0:
+                continue
+            nv = len(f.codes)
+            cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * f.locations, offset=f.payload_offset)
+            cube = cube.reshape(f.times, nv, f.locations)
+            codes = np.asarray(f.codes, dtype=np.int16)
+            for times, points in blocks(window, f.seconds * 1_000_000, f.latitude, f.longitude, nv, start, stop):
+                block = cube[times][:, :, points].reshape(-1)
+                t_idx = np.repeat(times, nv * len(points))
+                st = np.tile(points, len(times) * nv)
+                columns = [
                     pa.array(np.full(block.size, path, dtype=object), type=pa.string()),
                     pa.array(t_idx, type=pa.int32()),
                     _ts(f.seconds[t_idx]),
-                    pa.array(np.tile(np.repeat(codes, nl), nt), type=pa.int16()),
-                    pa.array(np.tile(np.arange(nl, dtype=np.int32), nt * nv), type=pa.int32()),
+                    pa.array(np.tile(np.repeat(codes, len(points)), len(times)), type=pa.int16()),
+                    pa.array(st, type=pa.int32()),
                     _codes(block),
-                ],
-                schema=schema,
-            )
+                ]
+                if placed:
+                    columns += [pa.array(f.latitude[st]), pa.array(f.longitude[st])]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    return run
 
 
 def _station_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -413,7 +460,7 @@ def observation_schema(codes: list[int], with_names: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def _observation_rows(codes: list[int], with_names: bool):
+def _observation_rows(codes: list[int], with_names: bool, window: Window):
     schema = _arrow(observation_schema(codes, with_names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -427,10 +474,9 @@ def _observation_rows(codes: list[int], with_names: bool):
             cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * nl, offset=f.payload_offset)
             cube = cube.reshape(f.times, nv, nl)
             names = np.asarray(f.names, dtype=object) if with_names else None
-            for t0, t1 in _time_chunks(f.times, nl, start, stop):
-                nt = t1 - t0
-                t_idx = np.repeat(np.arange(t0, t1, dtype=np.int32), nl)
-                st = np.tile(np.arange(nl, dtype=np.int32), nt)
+            for times, points in blocks(window, f.seconds * 1_000_000, f.latitude, f.longitude, 1, start, stop):
+                t_idx = np.repeat(times, len(points))
+                st = np.tile(points, len(times))
                 cols = [
                     pa.array(np.full(t_idx.size, path, dtype=object), type=pa.string()),
                     pa.array(t_idx, type=pa.int32()),
@@ -443,7 +489,7 @@ def _observation_rows(codes: list[int], with_names: bool):
                     cols.append(pa.array(names[st], type=pa.string()))
                 for code in codes:
                     if code in f.codes:
-                        cols.append(_codes(cube[t0:t1, f.codes.index(code), :].reshape(-1)))
+                        cols.append(_codes(cube[times, f.codes.index(code)][:, points].reshape(-1)))
                     else:
                         cols.append(pa.nulls(t_idx.size, type=pa.int16()))
                 yield pa.RecordBatch.from_arrays(cols, schema=schema)
@@ -477,14 +523,14 @@ def must_open(valid: Column) -> Column:
     return F.when(F.col("reason") == "unreadable", lost).otherwise(valid)
 
 
-def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> DataFrame:
+def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT, window: Window = EVERYTHING) -> DataFrame:
     """Time ranges ``path, t0, t1`` of every valid file, each about ``cells_per_split`` cells.
 
     Only headers are read (from the mapped files).  The split rows are spread
     over a fixed number of partitions, so a single large file is decoded by
-    many tasks at once.
+    many tasks at once.  Files without a station in the box of ``window`` are left out.
     """
-    cat = catalog(archive.select("path")).filter(must_open(F.col("valid") & (F.col("times") > 0)))
+    cat = catalog(archive.select("path")).filter(must_open(F.col("valid") & (F.col("times") > 0))).filter(window.reaches())
     per_time = F.greatest(F.col("locations") * F.size("variables"), F.lit(1)).cast("bigint")
     per_split = F.greatest(F.floor(F.lit(cells_per_split) / per_time), F.lit(1)).cast("int")
     starts = cat.select(
@@ -494,10 +540,10 @@ def file_splits(archive: DataFrame, cells_per_split: int = CELLS_PER_SPLIT) -> D
     return splits.repartition(max(archive.sparkSession.sparkContext.defaultParallelism, 1), "path", "t0")
 
 
-def _readable(archive: DataFrame) -> DataFrame:
+def _readable(archive: DataFrame, window: Window) -> DataFrame:
     """File rows as the cell readers take them: content rows whole, paths as time splits."""
     files = _files_of(archive)
-    return files if "content" in files.columns else file_splits(files)
+    return files if "content" in files.columns else file_splits(files, window=window)
 
 
 AUDIT_SCHEMA = T.StructType(
@@ -552,12 +598,16 @@ def catalog(archive: DataFrame, day_shift: int = 0) -> DataFrame:
     return shift_times(_files_of(archive).mapInArrow(_catalog_rows, CATALOG_SCHEMA), day_shift, ("first_time", "last_time"))
 
 
-def cells(archive: DataFrame, day_shift: int = 0) -> DataFrame:
-    """Coded cells of every valid file: ``path, time_index, valid_time, variable, station, code``.
+def cells(archive: DataFrame, day_shift: int = 0, window: Window = EVERYTHING, placed: bool = False) -> DataFrame:
+    """Coded cells of every valid file: ``path, time_index, valid_time, variable, station, code``,
+    with ``placed`` also the station's ``latitude`` and ``longitude``.
 
-    ``day_shift`` undoes a whole-day epoch shift the files were written with.
+    Only cells inside ``window`` are decoded.  ``day_shift`` undoes a whole-day
+    epoch shift the files were written with.
     """
-    return shift_times(_readable(archive).mapInArrow(_cell_rows, CELL_SCHEMA), day_shift)
+    window = window.moved(day_shift)
+    schema = PLACED_CELL_SCHEMA if placed else CELL_SCHEMA
+    return shift_times(_readable(archive, window).mapInArrow(_cell_rows(window, placed), schema), day_shift)
 
 
 def stations(archive: DataFrame) -> DataFrame:
@@ -565,14 +615,15 @@ def stations(archive: DataFrame) -> DataFrame:
     return _files_of(archive).mapInArrow(_station_rows, STATION_SCHEMA)
 
 
-def observations(archive: DataFrame, codes: list[int], with_names: bool = False, day_shift: int = 0) -> DataFrame:
+def observations(
+    archive: DataFrame, codes: list[int], with_names: bool = False, day_shift: int = 0, window: Window = EVERYTHING
+) -> DataFrame:
     """One row per valid file, time and station, with the station position and one coded
     column ``c<code>`` per requested variable (NULL for 255 or a variable the file lacks).
 
-    Only the requested variables are materialized, so a statistic over one
-    variable reads one byte per cell.
+    Only the requested variables inside ``window`` are materialized, so a
+    statistic over one variable reads one byte per cell.
     """
-    return shift_times(
-        _readable(archive).mapInArrow(_observation_rows(list(codes), with_names), observation_schema(list(codes), with_names)),
-        day_shift,
-    )
+    window = window.moved(day_shift)
+    rows = _observation_rows(list(codes), with_names, window)
+    return shift_times(_readable(archive, window).mapInArrow(rows, observation_schema(list(codes), with_names)), day_shift)

@@ -8,9 +8,11 @@ import math
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import brute
+from gridloom.operators.reanalysis import in_box
 from gridloom.plans import archive
 from gridloom.sources import b3d, pww
 
@@ -334,3 +336,27 @@ def test_archive_headers_agree_with_their_steps(spark, roots):
         assert {r.path for r in rows} <= valid
         for r in rows:
             assert r.agrees == (r.stated_end == r.last_time)
+
+
+def test_event_window_holds_what_filters_would_keep(spark, roots):
+    """A window read in the decoders against whole archives, filtered afterwards."""
+    begin, end = dt.datetime(2024, 2, 26, 12), dt.datetime(2024, 2, 27, 12)
+    for root in roots:
+        weather, fields = (spark.read.parquet(f"{root}/{t}_archive.parquet") for t in ("pww", "b3d"))
+        inside = (F.col("valid_time").between(F.lit("2024-02-26 12:00:00"), F.lit("2024-02-27 12:00:00"))) & in_box("Texas")
+        places = pww.stations(weather).select("path", "station", "latitude", "longitude")
+        cells = pww.cells(weather).join(places, ["path", "station"]).where(inside)
+        want = {(r.path, r.time_index, r.station, str(r.variable)): r.code for r in cells.collect()}
+        for r in b3d.cells(fields).where(inside).collect():
+            want |= {(r.path, r.time_index, r.point, c): r[c] for c in ("ex", "ey")}
+        got = archive.archive_event_window(spark, root).collect()
+        assert got and {tuple(r[c] for c in ("path", "time_index", "location", "variable")) for r in got} == set(want)
+        assert len(got) == len(want) and all(begin <= r.valid_time <= end for r in got)
+        for r in got:
+            stored = want[(r.path, r.time_index, r.location, r.variable)]
+            if stored is None or r.variable in ("ex", "ey"):
+                assert r.value == stored
+            elif r.variable in ("102", "107"):
+                assert r.value == (stored - 115 if r.variable == "102" else stored * 5)
+    nothing = archive.archive_event_window(spark, roots[0], box="Hawaii")
+    assert nothing.count() == 0
