@@ -133,7 +133,7 @@ def hrrr_forecast_products(messages: DataFrame, region: str = "CONUS") -> DataFr
     )
 
 
-def history_products(valid_time: Column, period: str, region: str) -> Column:
+def history_products(valid_time: Column, period: str, region: str | Column) -> Column:
     """Array of products a valid time belongs to.
 
     Day ``{region}_yyyy_MM_dd`` holds 01:00 of the day to 00:00 of the next day.
@@ -142,7 +142,7 @@ def history_products(valid_time: Column, period: str, region: str) -> Column:
     """
     if period == "day":
         day = valid_time - F.expr("INTERVAL 1 HOUR")
-        return F.array(F.concat(F.lit(f"{region}_"), F.date_format(day, "yyyy_MM_dd")))
+        return F.array(F.concat(F.lit(region), F.lit("_"), F.date_format(day, "yyyy_MM_dd")))
     if period == "month":
         this = F.concat(F.lit(region), F.date_format(valid_time, "yyyy_MM"))
         first_hour = (F.dayofmonth(valid_time) == 1) & (F.date_trunc("hour", valid_time) == valid_time) & (
@@ -178,6 +178,24 @@ def hrrr_history_products(
     return products
 
 
+def regional_months(messages: DataFrame, points: DataFrame) -> DataFrame:
+    """Monthly coded history of every region and of the whole grid (``CONUS``), in one plan.
+
+    Each point is coded once and then belongs to the products of its regions; so
+    the codes of a region equal those of the whole grid.  Messages without a grid
+    point are left out.
+    """
+    regions = (
+        points.where((F.col("grid") == "hrrr") & F.col("y").isNotNull() & F.col("x").isNotNull())
+        .groupBy("y", "x")
+        .agg(F.collect_set(F.trim("region")).alias("regions"))
+        .withColumn("regions", F.array_union(F.array(F.lit("CONUS")), F.filter("regions", lambda r: r != "")))
+    )
+    wide = hrrr_wide(messages.where(F.col("lead_hours") == 1)).join(regions, ["y", "x"])
+    one = wide.select("valid_time", "y", "x", "latitude", signed_longitude("longitude").alias("longitude"), *hrrr_codes(), F.explode("regions").alias("region"))
+    return one.withColumn("product", F.explode(history_products(F.col("valid_time"), "month", F.col("region")))).drop("region")
+
+
 def lead_schedule(source: Column, run_time: Column) -> Column:
     """Expected lead hours of a run."""
     gfs = F.array(*[F.lit(h) for h in GFS_LEADS])

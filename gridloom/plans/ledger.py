@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import feed
 from gridloom.operators import ledger as led
-from gridloom.session import read_table
+from gridloom.session import fresh_folder, read_table
 from gridloom.sources import listing
 
 
@@ -15,9 +15,12 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fetch_ledger").distinct()
 
 
-def latest_status(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger's latest view: the last record of each series and period."""
-    return led.latest_records(_ledger(spark, root))
+def latest_status(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Append the logged records to the ledger at ``ledger_path`` (a new one by default) and return
+    its latest view: the last record of each series and period."""
+    ledger_path = ledger_path or fresh_folder(spark, "period-ledger")
+    led.append_records(ledger_path, _ledger(spark, root))
+    return led.latest_records(spark.read.parquet(ledger_path).distinct())
 
 
 def pending_periods(spark: SparkSession, root: str, as_of="2024-04-06") -> DataFrame:

@@ -22,7 +22,7 @@ from gridloom.functions.codes import (
 from gridloom.functions.names import ascii_text, from_serial, station_name, to_serial, who_am_i
 from gridloom.operators import reanalysis as ra
 from gridloom.operators import stations
-from gridloom.session import read_table
+from gridloom.session import read_table, stored
 
 
 def _day(value: str | dt.date) -> dt.date:
@@ -207,9 +207,10 @@ def daily_range(as_of="2024-04-06", first=None, last=None) -> tuple[dt.date, dt.
     return first, last
 
 
-def gated_days(spark: SparkSession, root: str, first, last, box="CONUS") -> tuple[DataFrame, DataFrame]:
-    """The merged cells of the range and the completeness gate of each day."""
+def gated_days(spark: SparkSession, root: str, first, last, box="CONUS", keep: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The merged cells of the range, with ``keep`` stored for further use, and the completeness gate of each day."""
     merged = _merged(spark, root, first, last, box)
+    merged = stored(merged, "merged-range") if keep else merged
     return merged, ra.complete_days(merged, ra.RAW_VALUES)
 
 
