@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.names import signed_longitude
 from gridloom.operators import efield as ef
-from gridloom.session import fresh_folder, read_table
+from gridloom.session import fresh_folder, read_table, stored
 from gridloom.sources import export
 
 
@@ -28,10 +28,11 @@ def efield_daily_fields(spark: SparkSession, root: str, out_dir: str | None = No
     ``out_dir`` defaults to a new folder under the shared checkpoint folder.
     """
     out_dir = out_dir or fresh_folder(spark, "daily-fields")
-    daily_fields(spark, root).write.parquet(f"{out_dir}/fields")
-    stored = spark.read.parquet(f"{out_dir}/fields")
-    export.export_b3d(stored, f"{out_dir}/b3d").write.parquet(f"{out_dir}/manifest")
-    return stored
+    # The axes and cells of a field are all taken from the cleaned rows, so these are stored once.
+    ef.dense_fields(stored(ef.clean(_rows(spark, root)), "clean-fields")).write.parquet(f"{out_dir}/fields")
+    fields = spark.read.parquet(f"{out_dir}/fields")
+    export.export_b3d(fields, f"{out_dir}/b3d").write.parquet(f"{out_dir}/manifest")
+    return fields
 
 
 def efield_at_grid_points(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
