@@ -71,3 +71,13 @@ def test_account_numbers_context_and_masking(spark):
     assert [(s.kind, s.score) for s in found[0].pii] == [("iban", 1.0)]
     assert found[1].pii == []
     assert [r.masked for r in found] == ["my bank account [IBAN], é", rows[1][0], "[EMAIL] or [PHONE]"]
+
+
+def test_account_numbers_end_before_the_next_word(spark):
+    # account numbers from public documentation in made-up sentences
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    behind = [" Thanks", " BIC COBADEFF", " 12 May", " A", " NL91 ABNA 0417 1643 00", "\nI", "", ", ok"]
+    rows = [(f"To {n}{b}", n) for n in numbers for b in behind]
+    for r in pii.with_personal_data(spark.createDataFrame(rows, "text string, number string")).collect():
+        found = [r.text[s.start : s.end] for s in r.pii if s.kind == "iban"]
+        assert found == [r.number, *(["NL91 ABNA 0417 1643 00"] if "NL91" in r.text else [])], r.text
