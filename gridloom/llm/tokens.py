@@ -47,13 +47,14 @@ class WordEncoder:
 
     Such a tokenizer splits texts before every blank that a word follows, and
     around line ends, so the ids of a text are those of its words, each with its
-    blank.  Ids are kept as
+    blank.  Texts that contain an added token, such as an end mark, are encoded
+    whole, as these tokens are found before words are.  Ids are kept as
     little-endian unsigned 32-bit integers for up to ``KEPT_WORDS`` words.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
@@ -78,7 +79,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text; null counts as empty."""
-        split = [_words(t or "") for t in texts]
+        split = [None if any(a in (t or "") for a in self.added) else _words(t or "") for t in texts]
         new = set().union(*filter(None, split)).difference(self.known)
         for w in new:
             self.known[w] = self.word(w)

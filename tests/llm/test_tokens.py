@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gridloom.llm import packing, token_planes, tokens
 from gridloom.llm.tables import shared_path
@@ -19,10 +20,24 @@ def texts(n):
     return ODD + [" ".join("".join(rng.choice("aeiounst") for _ in range(rng.randint(1, 9))) for _ in range(rng.randint(0, 900))) for _ in range(n)]
 
 
+def plain(definition):
+    """Ids of whole texts by the tokenizer as it is, as little-endian bytes."""
+    tokenizer = Tokenizer.from_str(definition)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_words_give_the_ids_of_whole_texts():
-    encoder = tokens.WordEncoder(tokens.tokenizer_file())
+    definition = tokens.tokenizer_file()
+    whole = plain(definition)
     some = texts(30)
-    assert encoder.encode(some) == [encoder.whole(t or "") for t in some]
+    assert tokens.WordEncoder(definition).encode(some) == [whole(t or "") for t in some]
+
+
+def test_added_tokens_are_single_ids():
+    encoder = tokens.WordEncoder(tokens.tokenizer_file())
+    end = (50256).to_bytes(4, "little")
+    before, both, marks = encoder.encode(["one two", "one two<|endoftext|>one two", "<|endoftext|><|endoftext|>"])
+    assert (both, marks) == (before + end + before, end + end)
 
 
 def test_blocks_round_trip():
@@ -37,7 +52,7 @@ def test_files_hold_all_documents_in_order(spark, monkeypatch):
     df = spark.createDataFrame([*rows, (None, "no id"), (3, "zz again")], "doc_id bigint, text string")
     folder = shared_path(spark, "planes")
     got = sorted(token_planes.read_token_files(token_planes.write_token_files(df, folder, definition), folder).collect(), key=lambda r: r.start)
-    whole = tokens.WordEncoder(definition).whole
+    whole = plain(definition)
     order = sorted([(-1, "no id"), (3, "zz again"), *((i, t or "") for i, t in rows)])
     at = 0
     assert len(got) == len(order)
@@ -69,10 +84,10 @@ def test_all_pieces_are_packed(spark):
     rows = [*enumerate(texts(80)), (5, "repeated id"), (None, "no id")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("offset", F.lit("x"))
     got = packing.pack_sequences(df, definition, capacity=256, per_part=40).collect()
-    encoder = tokens.WordEncoder(definition)
+    whole = plain(definition)
     want = []
     for i, text in rows:
-        ids = encoder.whole(text or "") + (2).to_bytes(4, "little")
+        ids = whole(text or "") + (2).to_bytes(4, "little")
         n = len(ids) // 4
         cuts = [0, *range((n - 1) % 256 + 1, n + 1, 256)]
         want += [(str(i), k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
