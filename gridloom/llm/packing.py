@@ -149,20 +149,16 @@ def pack_sequences(
     kept = [whole.drop("row")]
     packed = _pack(rest, max(1, -(-rest.count() // per_part)), capacity, 1)
     for turn in range(2, turns + 1):
-        gaps = _part_gaps(packed, capacity)
-        # A partition may also waste less than a sequence that its bound, rounded up, doesn't show.
-        open_bins = F.col("free") > 0
-        if len(gaps) > 1:
-            exchanged = packed.where(open_bins)
-        else:
-            exchanged = packed.where(open_bins & F.lit(any(bins > bound for _, bins, bound in gaps)))
+        gaps = [part for part, bins, bound in _part_gaps(packed, capacity) if bins > bound]
+        given_up = (F.col("free") > 0) & F.shiftright("bin", 32).isin(gaps)
+        exchanged = packed.where(given_up)
         n, before = exchanged.agg(F.count("*"), F.count(F.when(F.col("offset") == 0, 1))).first()
         if not n:
             break
         again = _pack(exchanged.drop("bin", "offset", "free"), max(1, -(-n // per_part)), capacity, turn)
         if again.where("offset = 0").count() >= before:
             break
-        kept.append(packed.where(~open_bins).drop("row", "free"))
+        kept.append(packed.where(~given_up).drop("row", "free"))
         packed = again
     kept.append(packed.drop("row", "free"))
     out = kept[0]

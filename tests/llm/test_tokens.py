@@ -100,3 +100,22 @@ def test_all_pieces_are_packed(spark):
         assert [a for a, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
         assert sum(n for _, n in places) <= 256
     assert packing.pack_sequences(df.where("false"), definition).count() == 0
+
+
+def test_partitions_at_their_bound_keep_their_sequences(spark, monkeypatch):
+    calls, pack = [], packing._pack
+
+    def recorded(pieces, *how):
+        calls.append((pieces, pack(pieces, *how)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(packing, "_pack", recorded)
+    rng = random.Random(4)
+    df = spark.createDataFrame([(i, "a " * rng.randint(20, 120)) for i in range(400)], "doc_id bigint, text string")
+    packing.pack_sequences(df, tokens.tokenizer_file(), capacity=256, per_part=20, turns=2)
+    first = calls[0][1]
+    parts = packing._part_gaps(first, 256)
+    gaps = {part for part, bins, bound in parts if bins > bound}
+    assert 0 < len(gaps) < len(parts)
+    exchanged = first.join(calls[1][0].select("row"), "row", "left_semi")
+    assert {r.bin >> 32 for r in exchanged.select("bin").collect()} == gaps
