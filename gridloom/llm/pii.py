@@ -13,17 +13,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.llm.tables import new_name
 from gridloom.session import read_table
 
 CONTEXT = 40
 NEAR = 0.2
+BLOCK = 256
+PAGE = 1024
 
 
 class Kind(NamedTuple):
     """``pattern`` proposes spans, ``valid`` confirms the matched text.
 
     Texts without the characters of ``needs`` are not searched.  ``score`` grows
-    by ``NEAR`` if ``context`` is found within ``CONTEXT`` characters of the span.
+    by ``NEAR`` if ``context`` is found within ``CONTEXT`` characters of the span,
+    up to the next match of the kind.
     """
 
     name: str
@@ -130,25 +134,49 @@ BASE = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step(last, value)`` gives after each element, beginning with ``start``.
+
+    Growing an array copies it, so results are collected in blocks and joined
+    once; the time stays in proportion to the number of elements.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / BLOCK).cast("int")), lambda i: F.slice(values, i * BLOCK + 1, BLOCK))
+
+    def one(done: Column, block: Column) -> Column:
+        begin = F.array(F.element_at(F.element_at(done, -1), -1))
+        after = F.aggregate(block, begin, lambda out, x: F.concat(out, F.array(step(F.element_at(out, -1), x))))
+        return F.concat(done, F.array(F.slice(after, 2, BLOCK)))
+
+    return F.aggregate(blocks, F.array(F.array(start)), one, lambda done: F.flatten(F.slice(done, 2, F.size(done))))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def step(state: Column, x: Column) -> Column:
-        first = state["at"] + F.length(x["between"])
-        last = first + F.coalesce(F.length(x["match"]), F.lit(0))
-        around = F.lower(F.substring(text, F.greatest(first - CONTEXT, F.lit(0)) + 1, last - first + 2 * CONTEXT))
-        score = F.round(kind.score + F.when(around.rlike(kind.context), NEAR).otherwise(0.0), 2)
-        span = F.struct(F.lit(kind.name).alias("kind"), first.alias("start"), last.alias("end"), score.alias("score"))
-        valid = x["match"].isNotNull() & kind.valid(x["match"])
-        return F.struct(last.alias("at"), F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
-
-    pairs = F.arrays_zip(between.alias("between"), matches.alias("match"))
-    found = F.aggregate(pairs, start, step, lambda s: s["spans"])
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+
+    def found(parts: Column) -> Column:
+        ends = _running(parts, F.lit(0), lambda at, x: at + F.length(x["before"]) + F.length(x["match"]))
+
+        def span(x: Column) -> Column:
+            around = F.lower(F.concat(F.right(x["before"], F.lit(CONTEXT)), F.lit(" "), F.left(x["after"], F.lit(CONTEXT))))
+            score = F.round(kind.score + F.when(around.rlike(kind.context), NEAR).otherwise(0.0), 2)
+            return F.struct(F.lit(kind.name).alias("kind"), (x["end"] - F.length(x["match"])).alias("start"), x["end"].alias("end"), score.alias("score"))
+
+        placed = F.arrays_zip(parts["before"].alias("before"), parts["match"].alias("match"), parts["after"].alias("after"), ends.alias("end"))
+        return F.transform(F.filter(placed, lambda x: kind.valid(x["match"])), span)
+
+    def zipped(pieces: Column) -> Column:
+        # The last piece has no match behind it.
+        return F.arrays_zip(F.slice(pieces, 1, F.size(pieces) - 1).alias("before"), matches.alias("match"), F.slice(pieces, 2, F.size(pieces)).alias("after"))
+
     present = F.contains(text, F.lit(kind.needs)) if len(kind.needs) == 1 else text.rlike(kind.needs)
-    return F.when(present, found).otherwise(F.array().cast(SPANS))
+    return F.when(present, _bound(_bound(between, zipped), found)).otherwise(F.array()).cast(SPANS)
 
 
 def with_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, column: str = "pii") -> DataFrame:
@@ -156,24 +184,46 @@ def with_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, column:
 
     Positions count code points, the end is exclusive.  Spans are in the order of
     ``kinds``, then of start; those of different kinds may overlap.  A null text
-    has none.  Other columns pass unchanged.
+    has none.  If ``docs`` has the column already, the new one gets underscores in
+    front.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumn(column, F.concat(*(_spans(text, k) for k in kinds)))
+    return docs.withColumn(new_name(docs, column), F.concat(*(_spans(text, k) for k in kinds)))
+
+
+def _reader(pages: Column) -> Callable[[Column, Column], Column]:
+    """Reads parts of a text cut into ``pages`` of equal length, without walking the text from its start."""
+
+    def read(start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / PAGE).cast("int") for at in (start, end))
+        page = F.coalesce(F.get(pages, first), F.lit(""))
+        head = F.substring(page, start % PAGE + 1, F.when(first == last, end - start).otherwise(PAGE))
+        middle = F.array_join(F.slice(pages, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        tail = F.substring(F.coalesce(F.get(pages, last), F.lit("")), F.lit(1), end % PAGE)
+        return F.when(first == last, head).otherwise(F.concat(head, middle, tail))
+
+    return read
 
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; overlapping ones become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        out = F.when(s["start"] >= state["at"], F.concat(state["out"], before, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+    def whole(parts: Column) -> Column:
+        read = _reader(parts["pages"])
+        reached = _running(parts["spans"], F.lit(0), lambda at, s: F.greatest(at, s["end"]))
 
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    whole = F.aggregate(ordered, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+        def written(before: Column) -> Column:
+            marks = F.transform(
+                parts["spans"],
+                lambda s, i: F.when(s["start"] >= before[i], F.concat(read(before[i], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""),
+            )
+            return F.concat(F.array_join(marks, ""), read(F.element_at(before, -1), F.length(text)))
+
+        return _bound(F.concat(F.array(F.lit(0)), reached), written)
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _bound(F.struct(pages.alias("pages"), ordered.alias("spans")), whole)).otherwise(text)
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,33 @@ def test_account_numbers_end_before_the_next_word(spark):
     for r in pii.with_personal_data(spark.createDataFrame(rows, "text string, number string")).collect():
         found = [r.text[s.start : s.end] for s in r.pii if s.kind == "iban"]
         assert found == [r.number, *(["NL91 ABNA 0417 1643 00"] if "NL91" in r.text else [])], r.text
+
+
+def test_time_grows_with_the_text(spark):
+    def seconds(n):
+        text = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(n))
+        df = spark.createDataFrame([(text,)], "text string")
+        begin = time.perf_counter()
+        found = pii.with_personal_data(df).select(F.size("pii").alias("n"), pii.masked(F.col("text"), F.col("pii")).alias("masked")).first()
+        assert found.n == n and found.masked == " ".join(["[IP]"] * n)
+        return time.perf_counter() - begin
+
+    seconds(2_000)
+    few = min(seconds(30_000) for _ in range(2))
+    assert seconds(90_000) < 6 * few
+
+
+def test_masking_of_overlapping_and_distant_spans(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(60):
+        text = "".join(rng.choice("abc é😀") for _ in range(rng.choice([0, 5, 1024, 1025, 5000])))
+        starts = [rng.randint(0, len(text)) for _ in range(rng.choice([0, 1, 4, 600]))]
+        rows.append((text, [("x", a, min(len(text), a + rng.choice([1, 3, 40, 2000])), 0.5) for a in starts]))
+    df = spark.createDataFrame(rows, f"text string, spans {pii.SPANS}")
+    for (text, spans), r in zip(rows, df.select(pii.masked(F.col("text"), F.col("spans")).alias("masked")).collect()):
+        want, at = "", 0
+        for _, a, b, _ in sorted(spans, key=lambda s: s[1:3]):
+            want += f"{text[at:a]}[X]" if a >= at else ""
+            at = max(at, b)
+        assert r.masked == want + text[at:]
