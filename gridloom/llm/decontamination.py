@@ -22,32 +22,35 @@ from gridloom.session import read_table, ship_library
 FILTER_BITS = 22
 
 
-def _distinct_shingles(texts: list[str | None], shingle: int) -> list[np.ndarray]:
+def _distinct_shingles(texts: list[str | None], lengths: list[int]) -> list[tuple[int, np.ndarray]]:
+    """Per text: its words, and the hashes of its runs of each of the ``lengths``."""
     found = []
     for part in text_slices(texts):
         words = hash_words(texts[part])
-        found += [np.unique(shingle_hashes(words.hashes[a:b], shingle)) for a, b in zip(words.bounds, words.bounds[1:])]
+        for a, b in zip(words.bounds, words.bounds[1:]):
+            found.append((int(b - a), np.unique(np.concatenate([shingle_hashes(words.hashes[a:b], n) for n in lengths]))))
     return found
 
 
 def item_sketches(items: DataFrame, shingle: int, containment: float) -> DataFrame:
-    """``(item_id, size, shingles, needed, sketch)`` per item with at least one word.
+    """``(item_id, length, size, shingles, needed, sketch)`` per item with at least one word.
 
-    Sizes are partitioned at powers of two.  ``needed`` is the least number of
-    shared shingles; ``sketch`` holds the smallest hashes.
+    Sizes are partitioned at powers of two.  ``length`` is that of the item's
+    shingles in words, ``needed`` the least number of shared ones; ``sketch`` holds
+    the smallest hashes.
     """
     ship_library(items.sparkSession)
 
     def sketch(text: pd.Series) -> pd.DataFrame:
         rows = []
-        for hashes in _distinct_shingles(text.tolist(), shingle):
+        for n_words, hashes in _distinct_shingles(text.tolist(), [shingle]):
             n = len(hashes)
             upper = (1 << n.bit_length()) - 1
             probes = upper - int(np.ceil(containment * upper - 1e-9)) + 1
-            rows.append((n, hashes.view(np.int64), max(1, int(np.ceil(containment * n - 1e-9))), hashes[:probes].view(np.int64)))
-        return pd.DataFrame(rows, columns=["size", "shingles", "needed", "sketch"])
+            rows.append((min(n_words, shingle), n, hashes.view(np.int64), max(1, int(np.ceil(containment * n - 1e-9))), hashes[:probes].view(np.int64)))
+        return pd.DataFrame(rows, columns=["length", "size", "shingles", "needed", "sketch"])
 
-    kind = "struct<size: int, shingles: array<bigint>, needed: int, sketch: array<bigint>>"
+    kind = "struct<length: int, size: int, shingles: array<bigint>, needed: int, sketch: array<bigint>>"
     return items.select("item_id", F.pandas_udf(sketch, kind)("text").alias("s")).select("item_id", "s.*").where("size > 0")
 
 
@@ -63,20 +66,22 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, contain
     """``(doc_id, item_id, shared, size, containment)`` of every item that a document contains.
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  Words are runs of
-    letters and digits, whatever their case.  A text of fewer than ``shingle``
-    words is one shingle, so such an item is found only as a whole document.
-    Empty texts contain nothing; rows without a doc_id are left out.  Repeated
-    rows of an id give one row per item, that of the largest share.
+    letters and digits, whatever their case.  An item of fewer than ``shingle``
+    words is one shingle and found wherever these words follow each other.  Empty
+    texts contain nothing; rows without a doc_id are left out.  Repeated rows of an
+    id give one row per item, that of the largest share.
     """
     spark = docs.sparkSession
     sketches = stored(item_sketches(items, shingle, containment), "sketches")
     probes = sketches.select("item_id", "needed", F.explode("sketch").alias("h"))
+    # At most ``shingle`` numbers: the common length, and those of shorter items.
+    lengths = sorted({shingle, *(r.length for r in sketches.select("length").distinct().collect())})
     tables = spark.sparkContext.broadcast((_filter(sketches.select(F.explode("shingles").alias("h"))), _filter(probes)))
 
     def search(text: pd.Series) -> pd.DataFrame:
         rows = []
         every, sketched = tables.value
-        for hashes in _distinct_shingles(text.tolist(), shingle):
+        for _, hashes in _distinct_shingles(text.tolist(), lengths):
             slot = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
             held = hashes[(every[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)]
             slot = (held & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
