@@ -93,7 +93,7 @@ def nearest_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows
             yield np.full(len(kept), query_ids[i + j]), ids[kept], (b[kept] * a[i + j]).sum(axis=1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 16, share: float = 1 / 32, block: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 16, share: float = 1 / 64, block: int = 20_000) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for every query.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is the condition that picks
@@ -103,7 +103,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 16,
 
     Vectors that are null or zero or hold a null or non-finite number take no
     part, nor do those of another length than the most common one, nor rows
-    without an id.  Of repeated ids one row counts.
+    without an id.  Of repeated ids the smallest vector counts.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -121,14 +121,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 16,
     keyed = stored(
         sound.where(F.size("embedding") == width)
         .select("vec_id", "embedding", is_query.alias("is_query"))
-        .dropDuplicates(["vec_id"])
+        .groupBy("vec_id")
+        .agg(F.min(F.struct("embedding", "is_query")).alias("row"))
+        .select("vec_id", "row.*")
         .withColumn("keys", keys("embedding")),
         "curve-keys",
     )
     ranges = max(1, min(round(1 / share), keyed.count() // LEAST_ROWS))
     placed = keyed.select("vec_id", "embedding", "is_query", F.posexplode("keys").alias("curve", "key"))
     inner = [i / ranges for i in range(1, ranges)]
-    cuts = placed.groupBy("curve").agg(F.percentile_approx("key", inner or [0.5], 10_000).alias("cuts"))
+    cuts = placed.groupBy("curve").agg(F.array_distinct(F.percentile_approx("key", inner or [0.5], 10_000)).alias("cuts"))
+    # A key that many copies share is one cut, so that ranges side by side have numbers side by side.
     # One row per curve, so the broadcast has a fixed size.
     at = F.size(F.filter("cuts", lambda c: c < F.col("key"))) if inner else F.lit(0)
     ranged = placed.join(F.broadcast(cuts), "curve").withColumn("range", at).drop("cuts", "key")

@@ -24,15 +24,17 @@ from gridloom.llm.tokens import encoder, tokenizer_file
 from gridloom.llm.words import text_slices
 from gridloom.session import read_table, ship_library
 
+IDS = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, ids: binary>>"
 PIECES = "row bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = PIECES + ", bin bigint, offset bigint, free bigint"
 
 
-def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
     """Pieces of ``docs (doc_id, text)`` of at most ``capacity`` ids, ``end_id`` after each text.
 
     Only longer texts are cut; their first piece takes the remainder and all
-    others are full.  A null text counts as empty.
+    others are full.  A null text counts as empty.  ``keep_ids`` adds the ids as
+    little-endian unsigned 32-bit integers.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -46,15 +48,17 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
                 ids += end
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a : 4 * b])} for a, b in zip(edges, edges[1:])])
+                cut = [(a, b - a, ids[4 * a : 4 * b]) for a, b in zip(edges, edges[1:])]
+                rows.append([{"start": a, "length": n, "ids_crc32": zlib.crc32(part), "ids": part if keep_ids else None} for a, n, part in cut])
         return pd.Series(rows, dtype=object)
 
-    cut = F.pandas_udf(pieces, "array<struct<start: bigint, length: bigint, ids_crc32: bigint>>").asNondeterministic()
-    return (
+    cut = F.pandas_udf(pieces, IDS).asNondeterministic()
+    found = (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), cut("text").alias("p"))
         .select("doc_id", F.posexplode("p").alias("piece", "p"))
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "piece", "p.*")
     )
+    return found if keep_ids else found.drop("ids")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,8 +118,8 @@ def _pack(pieces: DataFrame, parts: int, capacity: int, turn: int) -> DataFrame:
     return stored(dealt.groupBy("part").applyInArrow(pack, PACKED), "packed")
 
 
-def _part_gaps(packed: DataFrame, capacity: int) -> list[tuple[int, int, int]]:
-    """Per partition: its number, bins, and lower bound from the counts of its lengths."""
+def _part_gaps(packed: DataFrame, capacity: int) -> DataFrame:
+    """``(part, bins, bound)``: per partition its bins, and their lower bound from the counts of its lengths."""
     part = F.shiftright("bin", 32).alias("part")
     bins = packed.where("offset = 0").groupBy(part).agg(F.count("*").alias("bins"))
     sizes = packed.groupBy(part, "length").agg(F.count("*").alias("n")).groupBy("part").agg(F.collect_list(F.struct("length", "n")).alias("sizes"))
@@ -130,41 +134,46 @@ def _part_gaps(packed: DataFrame, capacity: int) -> list[tuple[int, int, int]]:
                 found.append(lower_bound(counts, capacity))
             yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("bins"), pa.array(found, pa.int64())], ["part", "bins", "bound"])
 
-    return [tuple(r) for r in bins.join(sizes, "part").select("part", "bins", "sizes").mapInArrow(bound, "part bigint, bins bigint, bound bigint").collect()]
+    return bins.join(sizes, "part").select("part", "bins", "sizes").mapInArrow(bound, "part bigint, bins bigint, bound bigint")
 
 
 def pack_sequences(
-    docs: DataFrame, definition: str, capacity: int = 1024, end_id: int = 2, per_part: int = 50_000, turns: int = 4
+    docs: DataFrame, definition: str, capacity: int = 1024, end_id: int = 2, per_part: int = 50_000, turns: int = 4, keep_ids: bool = False
 ) -> DataFrame:
     """Place every piece of ``docs (doc_id, text)`` in a sequence of at most ``capacity`` ids.
 
     Returns ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``;
     the pieces of a sequence follow each other without gaps from offset 0.  A
     partition has about ``per_part`` pieces.  Repeated rows are packed like any
-    others.
+    others.  ``keep_ids`` adds the ids of each piece as ``ids``, little-endian
+    unsigned 32-bit integers, so a sequence is its pieces' ids in the order of
+    ``offset``.
     """
-    pieces = stored(cut_pieces(docs, definition, capacity, end_id), "pieces")
+    cut = stored(cut_pieces(docs, definition, capacity, end_id, keep_ids), "pieces")
+    pieces = cut.drop("ids")
     whole = pieces.where(F.col("length") == capacity).withColumn("bin", F.col("row")).withColumn("offset", F.lit(0).cast("bigint"))
     rest = pieces.where(F.col("length") < capacity)
-    kept = [whole.drop("row")]
+    kept = [whole]
     packed = _pack(rest, max(1, -(-rest.count() // per_part)), capacity, 1)
     for turn in range(2, turns + 1):
-        gaps = [part for part, bins, bound in _part_gaps(packed, capacity) if bins > bound]
-        given_up = (F.col("free") > 0) & F.shiftright("bin", 32).isin(gaps)
-        exchanged = packed.where(given_up)
+        gaps = stored(_part_gaps(packed, capacity).where("bins > bound").select("part", F.lit(True).alias("gap")), "gaps")
+        marked = packed.withColumn("part", F.shiftright("bin", 32)).join(gaps, "part", "left").drop("part")
+        given_up = (F.col("free") > 0) & F.coalesce("gap", F.lit(False))
+        exchanged = marked.where(given_up).drop("gap")
         n, before = exchanged.agg(F.count("*"), F.count(F.when(F.col("offset") == 0, 1))).first()
         if not n:
             break
         again = _pack(exchanged.drop("bin", "offset", "free"), max(1, -(-n // per_part)), capacity, turn)
         if again.where("offset = 0").count() >= before:
             break
-        kept.append(packed.where(~given_up).drop("row", "free"))
+        kept.append(marked.where(~given_up).drop("free", "gap"))
         packed = again
-    kept.append(packed.drop("row", "free"))
+    kept.append(packed.drop("free"))
     out = kept[0]
     for more in kept[1:]:
         out = out.unionByName(more)
-    return out.select("doc_id", "piece", "start", "length", "ids_crc32", F.col("bin").alias("sequence_id"), "offset")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", F.col("bin").alias("sequence_id"), "offset"]
+    return out.join(cut.select("row", "ids"), "row").select(*columns, "ids") if keep_ids else out.select(*columns)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm.tables import held_out, labelled_sample
+from gridloom.llm.tables import held_out, labelled_sample, new_name
 from gridloom.llm.words import hash_words, text_slices
 from gridloom.session import read_table, ship_library
 
@@ -217,7 +217,7 @@ def with_quality(docs: DataFrame, model: Model, column: str = "quality") -> Data
         parts = [probability(features(texts[part]), shared.value) for part in text_slices(texts)]
         return pd.Series(np.concatenate([np.zeros(0), *parts]))
 
-    return docs.withColumn(column, F.pandas_udf(score, "double").asNondeterministic()(F.col("text")))
+    return docs.withColumn(new_name(docs, column), F.pandas_udf(score, "double").asNondeterministic()(F.col("text")))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.automaton import Automaton, backwards, compile_patterns, parse, shortest
+from gridloom.llm.tables import new_name
 from gridloom.session import read_table, ship_library
 
 
@@ -136,7 +137,8 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_R
     """``docs`` with the array of secrets in ``text``: ``kind``, ``start`` and ``end``.
 
     Positions count code points, the end is exclusive.  Spans are in order of
-    start, then of ``rules``.  A null text has none.  Other columns pass unchanged.
+    start, then of ``rules``.  A null text has none.  If ``docs`` has the
+    column already, the new one gets underscores in front.
     """
     ship_library(docs.sparkSession)
 
@@ -145,7 +147,7 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_R
         return pd.Series([[{"kind": rules[k].name, "start": a, "end": b} for a, b, k in find_secrets(t, scan)] for t in text], dtype=object)
 
     found = F.pandas_udf(find, "array<struct<kind: string, start: int, end: int>>").asNondeterministic()
-    return docs.withColumn(column, found(F.col("text")))
+    return docs.withColumn(new_name(docs, column), found(F.col("text")))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

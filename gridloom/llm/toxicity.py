@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm.tables import held_out, labelled_sample
+from gridloom.llm.tables import held_out, labelled_sample, new_name
 from gridloom.llm.words import Words, hash_words, text_slices
 from gridloom.session import read_table, ship_library
 
@@ -120,9 +120,10 @@ def _segments(texts: list[str | None], model: Model) -> Iterator[tuple[int, list
 def _evidence(n_words: int, scores: list[float], model: Model, significance: float) -> float:
     """Sum of the normalised scores of all significant segments, else that of the best one."""
     location = np.log(max(n_words, 1) * model.scale)
-    normal = [model.rate * s - location for s in scores] or [-location]
+    normal = [model.rate * s - location for s in scores]
     significant = [x for x in normal if x > -np.log(significance)]
-    x = sum(significant) if significant else max(normal)
+    # A text without any passage is as clearly harmless as a significant one is toxic.
+    x = sum(significant) or max(normal, default=np.log(significance))
     return float(np.sign(x) * np.log1p(abs(x)))
 
 
@@ -256,7 +257,8 @@ def with_toxicity(docs: DataFrame, model: Model, column: str = "toxicity", signi
 
     A passage has its ``start`` and ``end`` in code points and its expected
     number of chance hits.  Null and empty texts have no passage and get the
-    score of a text without evidence.  All other columns pass unchanged.
+    score of a text without evidence.  If ``docs`` has the column already, the new
+    one gets underscores in front.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -283,7 +285,7 @@ def with_toxicity(docs: DataFrame, model: Model, column: str = "toxicity", signi
     scored = F.pandas_udf(
         score, "struct<score: double, passages: array<struct<start: int, end: int, expected: double>>>"
     ).asNondeterministic()
-    return docs.withColumn(column, scored(F.col("text")))
+    return docs.withColumn(new_name(docs, column), scored(F.col("text")))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -80,11 +80,15 @@ def test_contained_items_equal_exact_shingles(spark):
         docs.append((i, " ".join([*words, ", ".join(part).upper(), *words[:5]])))
     docs += [(200, items[0][1]), (200, items[0][1]), (201, None), (None, items[1][1])]
 
-    def shingles(text):
+    def shingles(text, n):
         w = re.findall("[a-z0-9]+", (text or "").lower())
-        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        return {tuple(w[i : i + n]) for i in range(len(w) - n + 1)} if n else set()
 
-    want = {(d, i) for d, t in docs for i, u in items if d is not None and shingles(u) and len(shingles(t) & shingles(u)) >= 0.8 * len(shingles(u))}
+    want = set()
+    for i, u in items:
+        n = min(5, len((u or "").split()))
+        wanted = shingles(u, n)
+        want |= {(d, i) for d, t in docs if d is not None and wanted and len(shingles(t, n) & wanted) >= 0.8 * len(wanted)}
     assert len(want) > 20
     got = decontamination.contained_items(
         spark.createDataFrame(docs, "doc_id bigint, text string").withColumn("size", F.lit(1)), spark.createDataFrame(items, "item_id bigint, text string")
@@ -92,6 +96,14 @@ def test_contained_items_equal_exact_shingles(spark):
     assert len(got) == len(want) and {(r.doc_id, r.item_id) for r in got} == want
 
 
+def test_short_items_are_found_inside_documents(spark):
+    docs = [(1, "well, To be or  not is asked"), (2, "to be not or"), (3, "to be"), (4, "or not"), (5, "x " * 300 + "be OR not x")]
+    items = [(10, "to be or not"), (11, "be, or not!"), (12, "absent"), (13, "to be or not is asked")]
+    got = decontamination.contained_items(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (1, 11), (1, 13), (5, 11)}
+    assert decontamination.contained_items(spark.createDataFrame([], "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")).collect() == []
+
+
 def test_curve_visits_adjacent_cells():
     cells = np.array([(a, b, c) for a in range(8) for b in range(8) for c in range(8)])
     order = np.argsort(neighbours.hilbert_keys(cells, 3))

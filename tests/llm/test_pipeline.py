@@ -19,6 +19,8 @@ def test_stages_drop_mask_and_pack(spark, tmp_path):
     toxic = {i for i, _ in docs if i % 4 == 0}
     copy, leak, private = (401, docs[1][1]), (402, f"{text(30)} {item} {text(30)}"), (403, text() + " write to someone@example.org")
     docs += [copy, leak, private, (404, None), (None, text()), docs[3]]
+    # A leak without an id goes; a clean document that shares its id with a leak stays.
+    docs += [(None, f"{text(25)} {item} {text(25)}"), (405, text()), (405, f"{item} {text(25)}")]
     root = str(tmp_path)
     table = spark.createDataFrame([(i, t, len(t or ""), "x") for i, t in docs], "doc_id bigint, text string, n_chars bigint, toxicity string")
     table.write.parquet(f"{root}/documents.parquet")
@@ -37,5 +39,8 @@ def test_stages_drop_mask_and_pack(spark, tmp_path):
     (masked,) = [r for r in rows if r.doc_id == private[0]]
     assert masked.text.endswith("write to [EMAIL]") and masked.n_chars == len(masked.text)
 
+    assert not any(item in (r.text or "") for r in rows)
+
     packed = corpus_pipeline.run(spark, root).collect()
     assert {r.doc_id for r in packed} == set(ids)
+    assert all(len(r.ids) == 4 * r.length for r in packed)

@@ -114,8 +114,20 @@ def test_partitions_at_their_bound_keep_their_sequences(spark, monkeypatch):
     df = spark.createDataFrame([(i, "a " * rng.randint(20, 120)) for i in range(400)], "doc_id bigint, text string")
     packing.pack_sequences(df, tokens.tokenizer_file(), capacity=256, per_part=20, turns=2)
     first = calls[0][1]
-    parts = packing._part_gaps(first, 256)
+    parts = packing._part_gaps(first, 256).collect()
     gaps = {part for part, bins, bound in parts if bins > bound}
     assert 0 < len(gaps) < len(parts)
     exchanged = first.join(calls[1][0].select("row"), "row", "left_semi")
     assert {r.bin >> 32 for r in exchanged.select("bin").collect()} == gaps
+
+
+def test_sequences_can_be_put_together_from_their_ids(spark):
+    definition = tokens.tokenizer_file()
+    texts = ["one two three " * n for n in (1, 40, 200, 3)] + [None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = packing.pack_sequences(df, definition, capacity=64, keep_ids=True).collect()
+    for r in rows:
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+    for i, text in enumerate(texts):
+        ids = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == i)
+        assert ids == tokens.encoder(definition).encode([text])[0] + (2).to_bytes(4, "little")
