@@ -66,20 +66,26 @@ def select_fields(messages: DataFrame, fields: dict) -> DataFrame:
     return messages.filter(reduce(lambda a, b: a | b, [_field_match(s) for s in fields.values()]))
 
 
+def wanted_messages(messages: DataFrame) -> DataFrame:
+    """Messages that the products of their source need; cloud cover counts at an instant only."""
+    instant = (F.col("variable") != "TCDC") | (F.col("step_type") == "instant")
+    of = {source: reduce(lambda a, b: a | b, map(_field_match, fields.values())) for source, fields in (("gfs", GFS_FIELDS), ("hrrr", HRRR_FIELDS))}
+    return messages.filter(instant & reduce(lambda a, b: a | b, [(F.col("source") == source) & match for source, match in of.items()]))
+
+
 def pivot_fields(messages: DataFrame, fields: dict, keys: list[str], carry: list[str] = ()) -> DataFrame:
     """One row per key with one column per field; a missing message gives NULL.
 
-    Every message row defines a key, so a point whose wanted messages are all
-    missing still gets a row of NULLs.  The aggregate is partial on the map
-    side: each task reduces the messages of a point and time to one row before
-    the shuffle.
+    Only messages of the wanted fields are read (the filter reaches the scan).  The
+    aggregate is partial on the map side: each task reduces the messages of a point
+    and time to one row before the shuffle.
 
     ``carry`` columns (such as coordinates of a y/x point) are constant per key
     and are kept with ``max``.
     """
     aggs = [F.max(F.when(_field_match(spec), finite("value"))).alias(name) for name, spec in fields.items()]
     aggs += [F.max(c).alias(c) for c in carry]
-    return messages.groupBy(*keys).agg(*aggs)
+    return select_fields(messages, fields).groupBy(*keys).agg(*aggs)
 
 
 def run_label(ts: Column) -> Column:
@@ -103,21 +109,20 @@ def gfs_products(messages: DataFrame) -> DataFrame:
 
 
 def hrrr_wide(messages: DataFrame) -> DataFrame:
-    """HRRR messages pivoted to one row per run, valid time and grid point (y, x)."""
+    """HRRR messages pivoted to one row per run, valid time and position.
+
+    A point is told by its position, as its y and x may be missing in some messages.
+    """
     hrrr = messages.filter(F.col("source") == "hrrr")
-    return pivot_fields(hrrr, HRRR_FIELDS, ["run_time", "valid_time", "y", "x"], ["latitude", "longitude"])
+    return pivot_fields(hrrr, HRRR_FIELDS, ["run_time", "valid_time", "latitude", "longitude"], ["y", "x"])
 
 
 def hrrr_forecast_products(messages: DataFrame, region: str = "CONUS") -> DataFrame:
-    """Coded regional forecasts: leads 1-48 of every 12Z run, one product per run.
-
-    A point is told by its position, as its y and x may be missing in some messages.
-    """
+    """Coded regional forecasts: leads 1-48 of every 12Z run, one product per run."""
     long_runs = messages.filter(
         (F.hour("run_time") == HRRR_LONG_RUN_HOUR) & F.col("lead_hours").between(1, 48)
     )
-    keys, grid = ["run_time", "valid_time", "latitude", "longitude"], ["y", "x"]
-    wide = pivot_fields(long_runs.filter(F.col("source") == "hrrr"), HRRR_FIELDS, keys, grid)
+    wide = hrrr_wide(long_runs)
     name = F.concat(
         F.date_format("run_time", "yyyy-MM-dd"), F.lit(f"T{HRRR_LONG_RUN_HOUR}Z_sfc_48_{region}")
     )
@@ -163,9 +168,8 @@ def hrrr_history_products(
     named with ``label`` (default: the region), e.g. region ``Texas`` with label
     ``TX`` gives ``TX_yyyy_MM_dd``.
     """
-    first_hour = messages.filter(F.col("lead_hours") == 1)
-    first_hour = subset_region(first_hour, points.filter(F.col("grid") == "hrrr"), region)
-    wide = hrrr_wide(first_hour)
+    wide = hrrr_wide(messages.filter(F.col("lead_hours") == 1))
+    wide = subset_region(wide, points.filter(F.col("grid") == "hrrr"), region)
     products = wide.select(
         F.explode(history_products(F.col("valid_time"), period, label or region)).alias("product"),
         "valid_time",

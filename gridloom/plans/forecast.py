@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridloom.functions.codes import finite
 from gridloom.operators import forecast as fc
 from gridloom.session import fresh_folder, read_table
-from gridloom.sources import landing
+from gridloom.sources import landing, messages
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +86,22 @@ def write_landing(spark: SparkSession, root: str, path: str | None = None) -> Da
     if last_day is not None:
         land_messages(messages.filter(F.to_date("run_time") == F.lit(last_day)), path)
     return landing.read_landing(spark, path, landing_schema(messages))
+
+
+def message_figures(inventory: DataFrame, decoder: messages.Decoder) -> DataFrame:
+    """Points, present values and range of every message that forecast products need.
+
+    Only these messages' byte ranges are read from the files that ``inventory``
+    lists; ``decoder(bytes)`` gives a message's latitude, longitude and value.
+    """
+    values = T.StructType([T.StructField(c, T.DoubleType()) for c in ("latitude", "longitude", "value")])
+    read = messages.read_messages(fc.wanted_messages(inventory), decoder, values)
+    value = finite("value")
+    return read.groupBy("file_name", "source", "variable", "level_type", "level", "step_type").agg(
+        F.count("*").alias("points"),
+        F.count(value).alias("present"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.first("first_byte").alias("first_byte"),
+        F.first("byte_count").alias("byte_count"),
+    )

@@ -81,8 +81,11 @@ def _c_string(buf: bytes, pos: int) -> tuple[str | None, int]:
     return buf[pos:end].decode("ascii", errors="replace"), end + 1
 
 
-def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
-    """Parse and validate one PWW file.  Checks run in file order; the first failure is the reason."""
+def parse(buf: bytes, with_stations: bool = True, size: int | None = None) -> PwwFile:
+    """Parse and validate one PWW file.  Checks run in file order; the first failure is the reason.
+
+    ``size`` is that of the file if ``buf`` holds only its beginning; 0 leaves the payload unchecked.
+    """
     n = len(buf)
     if n == 0:
         return PwwFile("empty")
@@ -129,7 +132,7 @@ def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
     fast = _walk_stations(buf, pos, locations, with_stations)
     if fast is not None:
         lat, lon, elev, names, countries, regions, pos = fast
-        f = _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+        f = _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars, size)
         f.stated_end = stated_end
         return f
     lat = np.empty(locations, dtype=np.float64)
@@ -150,16 +153,17 @@ def parse(buf: bytes, with_stations: bool = True) -> PwwFile:
             pos = pos2
             if with_stations:
                 out.append(text)
-    f = _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars)
+    f = _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars, size)
     f.stated_end = stated_end
     return f
 
 
-def _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars):
+def _checked_payload(buf, pos, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, nvars, size=None):
     payload = times * nvars * locations
-    if len(buf) - pos < payload:
+    held = len(buf) - pos if size is None else size - pos
+    if size != 0 and held < payload:
         return PwwFile("truncated")
-    if len(buf) - pos != payload:
+    if size != 0 and held != payload:
         return PwwFile("length")
     return PwwFile(None, times, step, locations, codes, seconds, lat, lon, elev, names, countries, regions, pos)
 

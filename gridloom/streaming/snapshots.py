@@ -97,12 +97,13 @@ def write_append(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Stream
     )
 
 
-def close_days(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
+def close_days(stream: DataFrame, delay: str = "4 days") -> DataFrame:
     """One row per model and finished UTC day of snapshot time, emitted once.
 
     A day is final when the watermark (latest snapshot time seen minus
-    ``delay``) passes its end; rows arriving later than that are dropped here
-    and handled by ``refresh_products``.  Two chained aggregations give exact
+    ``delay``) passes its end.  ``delay`` must exceed the lateness of files, about
+    three days here: rows arriving later than that are dropped.  ``revisions``
+    reports days sooner and corrects them.  Two chained aggregations give exact
     counts: rows per snapshot file, then files and rows per day.
     """
     timed = stream.withColumn("valid_time", snapshot_time("url")).filter(F.col("valid_time").isNotNull())
