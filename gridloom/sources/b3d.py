@@ -33,6 +33,7 @@ from gridloom.sources.pww import (
     _files,
     _files_of,
     _sources,
+    StoredFile,
     blocks,
     must_open,
     shift_times,
@@ -195,6 +196,8 @@ def _cell_rows(window: Window):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, buf, start, stop in _sources(batches):
+            if isinstance(buf, StoredFile):
+                buf = buf.file.read()  # a day of one model
             if buf is None:
                 raise OSError(f"cannot open {path}")
             f = parse(buf)

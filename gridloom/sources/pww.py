@@ -9,8 +9,8 @@ listing or a table with the same columns), or just ``path`` for files on
 storage every executor can open.  Each function runs one ``mapInArrow`` pass in
 which an executor parses its files with NumPy and emits Arrow batches of
 bounded size; no file content moves through a shuffle or the driver.  Files
-given by path are memory-mapped, so only the pages a task reads are loaded, and
-their cells are read in time-range splits spread over many tasks: one file of
+given by path are memory-mapped, or read by ranges from an object store, so only
+what a task needs is loaded, and their cells are read in time-range splits spread over many tasks: one file of
 any size (beyond the 2 GiB of a binary column) decodes in parallel.  Invalid
 files give no cells; ``catalog`` says why they failed.
 """
@@ -34,6 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.functions.codes import BYTE_CODES, MISSING_BYTE
 from gridloom.session import plain_path, ship_library
+from gridloom.sources import stores
 
 MAGIC = (2001, 8065)
 VERSION = 1
@@ -276,20 +277,56 @@ def open_mapped(path: str):
         return mmap.mmap(fh.fileno(), 0, access=mmap.ACCESS_READ)
 
 
+class StoredFile:
+    """A file of an object store, of which only the needed ranges are fetched."""
+
+    HEAD = 1 << 18
+
+    def __init__(self, path: str):
+        self.file = stores.open_file(path)
+        self.size = self.file.size()
+
+    def parse(self, with_stations: bool) -> PwwFile:
+        """``parse`` on as much of the beginning as the header and station table take."""
+        held = self.HEAD
+        while True:
+            found = parse(self.file.read_at(min(held, self.size), 0), with_stations, self.size)
+            if held >= self.size or found.reason not in ("truncated", "unterminated"):
+                return found
+            held *= 8
+
+
+def open_path(path: str):
+    """A file's bytes: memory-mapped where the path is mounted, else fetched from its store as needed."""
+    return StoredFile(path) if "://" in local_path(path) else open_mapped(path)
+
+
+def time_steps(buf, f: PwwFile, times: np.ndarray) -> np.ndarray:
+    """Codes of the ascending time positions ``times``, by time, variable and station."""
+    step = len(f.codes) * f.locations
+    at, count = f.payload_offset + int(times[0]) * step, (int(times[-1]) - int(times[0]) + 1) * step
+    if isinstance(buf, StoredFile):
+        buf, at = buf.file.read_at(count, at), 0
+    held = np.frombuffer(buf, dtype=np.uint8, count=count, offset=at).reshape(-1, len(f.codes), f.locations)
+    return held[times - times[0]]
+
+
 _PARSED: dict[tuple, PwwFile] = {}
 
 
 def parse_file(path: str, buf, with_stations: bool) -> PwwFile:
-    """``parse`` for a file read by path, remembered per worker while the file is unchanged,
-    so the time splits of one file handled by the same worker parse its header once."""
+    """``parse`` for any source; for a file read by path, remembered per worker while the file is
+    unchanged, so the time splits of one file handled by the same worker parse its header once."""
+    if isinstance(buf, bytes):
+        return parse(buf, with_stations)
     try:
-        st = os.stat(local_path(path))
+        changed = (buf.size, None) if isinstance(buf, StoredFile) else (len(buf), os.stat(local_path(path)).st_mtime_ns)
     except OSError:
         return parse(buf, with_stations)
-    key = (path, st.st_size, st.st_mtime_ns, with_stations)
+    key = (path, *changed, with_stations)
     hit = _PARSED.get(key)
     if hit is None:
-        hit = parse(buf, with_stations)
+        hit = buf.parse(with_stations) if isinstance(buf, StoredFile) else parse(buf, with_stations)
         if len(_PARSED) >= 4:
             _PARSED.clear()
         _PARSED[key] = hit
@@ -311,7 +348,7 @@ def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object, i
                 buf = contents[i].as_py() or b""
             else:
                 try:
-                    buf = open_mapped(path)
+                    buf = open_path(path)
                 except OSError:
                     buf = None
             yield path, buf, (t0s[i] if t0s else 0), (t1s[i] if t1s else None)
@@ -320,7 +357,7 @@ def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object, i
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, object]]:
     """(path, bytes) of every file; ``None`` bytes for a file that cannot be opened."""
     for path, buf, _, _ in _sources(batches):
-        yield path, buf
+        yield path, buf.file.read() if isinstance(buf, StoredFile) else buf
 
 
 class Window(NamedTuple):
@@ -373,8 +410,8 @@ def blocks(
 
 def _catalog_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
-    for path, buf in _files(batches):
-        f = parse(buf, with_stations=False) if buf is not None else PwwFile("unreadable")
+    for path, buf, _, _ in _sources(batches):
+        f = parse_file(path, buf, False) if buf is not None else PwwFile("unreadable")
         row = {"path": path, "kind": "pww", "valid": f.valid, "reason": f.reason}
         if f.valid:
             row.update(
@@ -400,15 +437,13 @@ def _cell_rows(window: Window, placed: bool):
         for path, buf, start, stop in _sources(batches):
             if buf is None:
                 raise OSError(f"cannot open {path}")
-            f = parse(buf, with_stations=False) if isinstance(buf, bytes) else parse_file(path, buf, False)
+            f = parse_file(path, buf, False)
             if not f.valid or f.times * f.locations * len(f.codes) == 0:
                 continue
             nv = len(f.codes)
-            cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * f.locations, offset=f.payload_offset)
-            cube = cube.reshape(f.times, nv, f.locations)
             codes = np.asarray(f.codes, dtype=np.int16)
             for times, points in blocks(window, f.seconds * 1_000_000, f.latitude, f.longitude, nv, start, stop):
-                block = cube[times][:, :, points].reshape(-1)
+                block = time_steps(buf, f, times)[:, :, points].reshape(-1)
                 t_idx = np.repeat(times, nv * len(points))
                 st = np.tile(points, len(times) * nv)
                 columns = [
@@ -428,10 +463,10 @@ def _cell_rows(window: Window, placed: bool):
 
 def _station_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow(STATION_SCHEMA)
-    for path, buf in _files(batches):
+    for path, buf, _, _ in _sources(batches):
         if buf is None:
             raise OSError(f"cannot open {path}")
-        f = parse(buf)
+        f = parse_file(path, buf, True)
         if not f.valid or f.locations == 0:
             continue
         yield pa.RecordBatch.from_arrays(
@@ -471,14 +506,12 @@ def _observation_rows(codes: list[int], with_names: bool, window: Window):
         for path, buf, start, stop in _sources(batches):
             if buf is None:
                 raise OSError(f"cannot open {path}")
-            f = parse(buf, with_names) if isinstance(buf, bytes) else parse_file(path, buf, with_names)
+            f = parse_file(path, buf, with_names)
             if not f.valid or f.times * f.locations == 0:
                 continue
-            nv, nl = len(f.codes), f.locations
-            cube = np.frombuffer(buf, dtype=np.uint8, count=f.times * nv * nl, offset=f.payload_offset)
-            cube = cube.reshape(f.times, nv, nl)
             names = np.asarray(f.names, dtype=object) if with_names else None
             for times, points in blocks(window, f.seconds * 1_000_000, f.latitude, f.longitude, 1, start, stop):
+                cube = time_steps(buf, f, times)
                 t_idx = np.repeat(times, len(points))
                 st = np.tile(points, len(times))
                 cols = [
@@ -493,7 +526,7 @@ def _observation_rows(codes: list[int], with_names: bool, window: Window):
                     cols.append(pa.array(names[st], type=pa.string()))
                 for code in codes:
                     if code in f.codes:
-                        cols.append(_codes(cube[times, f.codes.index(code)][:, points].reshape(-1)))
+                        cols.append(_codes(cube[:, f.codes.index(code)][:, points].reshape(-1)))
                     else:
                         cols.append(pa.nulls(t_idx.size, type=pa.int16()))
                 yield pa.RecordBatch.from_arrays(cols, schema=schema)
@@ -563,8 +596,8 @@ AUDIT_SCHEMA = T.StructType(
 
 def _audit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
-    for path, buf in _files(batches):
-        f = parse(buf, with_stations=False) if buf is not None else PwwFile("unreadable")
+    for path, buf, _, _ in _sources(batches):
+        f = parse_file(path, buf, False) if buf is not None else PwwFile("unreadable")
         if not f.valid or not f.times:
             continue
         last = int(f.seconds[-1])

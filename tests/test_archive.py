@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 import brute
 from gridloom.operators.reanalysis import in_box
 from gridloom.plans import archive
+from gridloom.session import read_table
 from gridloom.sources import b3d, pww
 
 FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
@@ -360,3 +362,21 @@ def test_event_window_holds_what_filters_would_keep(spark, roots):
                 assert r.value == (stored - 115 if r.variable == "102" else stored * 5)
     nothing = archive.archive_event_window(spark, roots[0], box="Hawaii")
     assert nothing.count() == 0
+
+
+def test_files_in_a_store_are_read_by_ranges(spark, sf_mid, tmp_path, monkeypatch):
+    row = pww.catalog(read_table(spark, sf_mid, "pww_archive")).where("valid AND times > 3").first()
+    content = bytes(read_table(spark, sf_mid, "pww_archive").where(F.col("path") == row.path).first().content)
+    (tmp_path / "x.pww").write_bytes(content)
+    monkeypatch.setattr(pww.StoredFile, "HEAD", 100)
+    file = pww.StoredFile(f"file://{tmp_path}/x.pww")
+    whole, ranged = pww.parse(content), file.parse(True)
+    assert (ranged.valid, ranged.names, ranged.payload_offset) == (True, whole.names, whole.payload_offset)
+    for source in (content, file):
+        read = pww.time_steps(source, whole, np.array([1, 3]))
+        step = len(whole.codes) * whole.locations
+        for got, t in zip(read, (1, 3)):
+            at = whole.payload_offset + t * step
+            assert got.tobytes() == content[at : at + step]
+    (tmp_path / "x.pww").write_bytes(content[:-1])
+    assert pww.StoredFile(f"file://{tmp_path}/x.pww").parse(True).reason == "truncated"
