@@ -68,6 +68,17 @@ def first_delivery(*tables: DataFrame) -> DataFrame:
     return pairs.groupBy("valid_time").agg(F.min("delivery").alias("delivery"))
 
 
+def deliveries_held(*tables: DataFrame) -> DataFrame:
+    """``(valid_time, first, last)``: the deliveries whose names sort first and last among those holding a time.
+
+    Times and deliveries are reduced to their few distinct pairs before the text
+    comparison, which needs a sort.
+    """
+    pairs = reduce(DataFrame.unionByName, [t.select("valid_time", "delivery") for t in tables])
+    pairs = pairs.groupBy("valid_time", "delivery").agg(F.count("*").alias("rows"))
+    return pairs.where("rows > 0").groupBy("valid_time").agg(F.min("delivery").alias("first"), F.max("delivery").alias("last"))
+
+
 def keep_first_delivery(df: DataFrame, winners: DataFrame) -> DataFrame:
     """Rows of ``df`` that belong to the winning delivery of their valid time."""
     return df.join(winners, ["valid_time", "delivery"], "left_semi")
@@ -78,19 +89,22 @@ def merge_groups(
     accum: DataFrame,
     maximum: DataFrame,
     box: tuple[float, float, float, float] | str | None = None,
+    latest: bool = False,
 ) -> DataFrame:
     """Instant, accumulated and maximum tables aligned on delivery and grid key.
 
     Each valid time keeps its first delivery, chosen over all rows of that time;
     a side without the cell gives NULLs.  ``box`` limits the cells (pushed to the
-    Parquet scans) but not the choice of delivery.
+    Parquet scans) but not the choice of delivery.  ``latest`` takes the delivery
+    whose name sorts last instead.
 
     The three sides are stacked and grouped on the key instead of being joined
     twice: one shuffle of the narrow, already de-duplicated rows, with a partial
     aggregate on the map side.  Each side holds a key at most once, so ``max``
     just picks that side's value; NaN becomes NULL first.
     """
-    winners = first_delivery(instant, accum, maximum)
+    held = deliveries_held(instant, accum, maximum)
+    winners = held.select("valid_time", F.col("last" if latest else "first").alias("delivery"))
     kept = keep_first_delivery(_stacked(instant, accum, maximum, box), winners)
     return kept.groupBy("delivery", *GRID_KEY).agg(*[F.max(c).alias(c) for c in RAW_VALUES])
 
@@ -112,8 +126,7 @@ def revised_days(instant: DataFrame, accum: DataFrame, maximum: DataFrame) -> Da
     compared with the one whose name sorts last.  Raw differences too small to
     alter a code don't count.
     """
-    held = reduce(DataFrame.unionByName, [t.select("valid_time", "delivery") for t in (instant, accum, maximum)])
-    twice = held.groupBy("valid_time").agg(F.min("delivery").alias("first"), F.max("delivery").alias("last")).where("first < last")
+    twice = deliveries_held(instant, accum, maximum).where("first < last")
     rows = _stacked(instant, accum, maximum).join(twice, "valid_time")
     sides = ("first", "last")
     points = rows.where(F.col("delivery").isin(F.col("first"), F.col("last"))).groupBy(*GRID_KEY).agg(

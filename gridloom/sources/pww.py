@@ -623,6 +623,20 @@ def header_audit(archive: DataFrame) -> DataFrame:
     return _files_of(archive).mapInArrow(_audit_rows, AUDIT_SCHEMA)
 
 
+def _time_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, buf, _, _ in _sources(batches):
+        if buf is None:
+            raise OSError(f"cannot open {path}")
+        f = parse_file(path, buf, False)
+        if f.valid:
+            yield pa.RecordBatch.from_arrays([pa.array([path] * f.times, pa.string()), pa.array(np.arange(f.times, dtype=np.int32)), _ts(f.seconds)], ["path", "time_index", "valid_time"])
+
+
+def times(archive: DataFrame) -> DataFrame:
+    """``(path, time_index, valid_time)``: the time axis of every valid file."""
+    return _files_of(archive).mapInArrow(_time_rows, "path string, time_index int, valid_time timestamp")
+
+
 def shift_times(df: DataFrame, day_shift: int, columns=("valid_time",)) -> DataFrame:
     """Times read from files written with a shifted epoch, moved back by ``day_shift`` whole days."""
     if not day_shift:
