@@ -200,3 +200,29 @@ def missing_snapshots(rows: DataFrame, every: str = "30 minutes") -> DataFrame:
     stop = F.col("last") + F.expr("INTERVAL 1 DAY") - F.expr(f"INTERVAL {every}")
     expected = span.select("model", F.explode(F.sequence("first", stop, F.expr(f"INTERVAL {every}"))).alias("valid_time"))
     return expected.join(present, ["model", "valid_time"], "left_anti")
+
+
+def storms(cleaned: DataFrame, threshold: float = 200.0, pause_hours: float = 2.0) -> DataFrame:
+    """Runs of snapshots in which the field reached ``threshold`` (mV/km) at any point of a model.
+
+    Snapshots of a storm follow each other after ``pause_hours`` at most.  On equal
+    peaks the earliest counts, then the smallest longitude and latitude.
+    """
+    cells = resolve_cells(cleaned, ["model", "valid_time", "longitude", "latitude"])
+    ex, ey = F.col("ex").cast("double"), F.col("ey").cast("double")
+    strong = cells.withColumn("strength", F.sqrt(ex * ex + ey * ey)).where(F.col("strength") >= threshold)
+    # One row per strong snapshot, of which a model has 48 a day at most.
+    in_order = Window.partitionBy("model").orderBy("valid_time")
+    gap = F.unix_seconds("valid_time") - F.unix_seconds(F.lag("valid_time").over(in_order))
+    begins = F.when(gap.isNull() | (gap > pause_hours * 3600), F.col("valid_time"))
+    snapshots = strong.select("model", "valid_time").distinct().withColumn("begins", begins)
+    snapshots = snapshots.withColumn("first_time", F.max("begins").over(in_order)).drop("begins")
+    peak = F.min(F.struct((-F.col("strength")).alias("strength"), "valid_time", "longitude", "latitude"))
+    found = strong.join(snapshots, ["model", "valid_time"]).groupBy("model", "first_time").agg(
+        F.max("valid_time").alias("last_time"),
+        F.count_distinct("valid_time").alias("snapshots"),
+        F.count_distinct("longitude", "latitude").alias("points"),
+        peak.alias("peak"),
+    )
+    place = [F.col("peak.valid_time").alias("peak_time"), "peak.longitude", "peak.latitude"]
+    return found.select("model", "first_time", "last_time", "snapshots", "points", (-F.col("peak.strength")).alias("peak"), *place)

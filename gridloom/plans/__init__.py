@@ -9,9 +9,11 @@ against an independent engine.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement stating what job ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL statement stating what job ``name`` returns; ``{other_job}`` in it stands for that job's rows."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z]\w+)\}", lambda job: f"({reference_sql(job[1])})", text)

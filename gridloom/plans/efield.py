@@ -57,3 +57,8 @@ def index_axes(spark: SparkSession, root: str) -> DataFrame:
 def efield_missing_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Half-hour snapshot slots of each model's covered days with no snapshot at all."""
     return ef.missing_snapshots(_rows(spark, root))
+
+
+def efield_storms(spark: SparkSession, root: str, threshold: float = 200.0, pause_hours: float = 2.0) -> DataFrame:
+    """When the geoelectric field was strong anywhere, how long and widely, and where it peaked."""
+    return ef.storms(ef.clean(_rows(spark, root)), threshold, pause_hours)

@@ -124,3 +124,62 @@ def forecast_observations(spark: SparkSession, root: str) -> DataFrame:
         F.col("percent_frozen_precip_surface").alias("frozen_percent"),
         F.col("vertically_integrated_smoke_mgm2").alias("smoke_mgm2"),
     )
+
+
+def state_daily_weather(spark: SparkSession, root: str, base_f: float = 65.0) -> DataFrame:
+    """Daily temperature, degree days, wind and solar energy of every state, all its points weighing the same."""
+    inside = reanalysis_observations(spark, root).where("region <> ''")
+    day = F.to_date("valid_time").alias("day")
+    hourly = inside.groupBy("region", "valid_time").agg(
+        F.avg("temp_f").alias("temp"), F.avg("wind_speed_100m_mph").alias("wind"), F.avg("global_irradiance_wm2").alias("sun")
+    )
+    days = hourly.groupBy("region", day).agg(
+        F.count("temp").alias("hours"),
+        F.avg("temp").alias("mean_f"),
+        F.min("temp").alias("min_f"),
+        F.max("temp").alias("max_f"),
+        F.avg("wind").alias("wind_mph"),
+        (F.sum("sun") / 1000).alias("solar_kwh_m2"),
+    )
+    points = inside.groupBy("region", day).agg(F.count_distinct("latitude", "longitude").alias("points"))
+    excess = F.col("mean_f") - base_f
+
+    def degree_days(above: Column) -> Column:
+        return F.when(above.isNotNull(), F.greatest(above, F.lit(0.0)))
+
+    return days.join(points, ["region", "day"]).select(
+        "region",
+        "day",
+        "points",
+        "hours",
+        "mean_f",
+        "min_f",
+        "max_f",
+        degree_days(-excess).alias("heating_degree_days"),
+        degree_days(excess).alias("cooling_degree_days"),
+        "wind_mph",
+        "solar_kwh_m2",
+    )
+
+
+TIMELINE = ("temp_f", "dewpoint_f", "wind_speed_10m_mph", "cloud_cover_percent")
+
+
+def weather_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One series per place from the past into the forecast.
+
+    Every hour comes from reanalysis if it has any value there, otherwise from the
+    newest regional and then the newest global run that has one.  Values of several
+    sources are never mixed.
+    """
+    known = reanalysis_observations(spark, root)
+    places_known = known.select("latitude", "longitude").distinct()
+    nearest = [(F.floor(F.col(c) * 4 + 0.5) / 4).alias(c) for c in ("latitude", "longitude")]
+    forecast = forecast_observations(spark, root).select("source", "run_time", "valid_time", *nearest, *TIMELINE)
+    keys = ["source", "run_time", "valid_time", "latitude", "longitude"]
+    forecast = forecast.join(places_known, ["latitude", "longitude"], "left_semi").groupBy(*keys).agg(*(F.avg(c).alias(c) for c in TIMELINE))
+    past = known.select(F.lit("era5").alias("source"), F.lit(None).cast("timestamp").alias("run_time"), "valid_time", "latitude", "longitude", *TIMELINE)
+    candidates = past.unionByName(forecast).where(F.coalesce(*TIMELINE).isNotNull())
+    rank = F.struct(F.when(F.col("source") == "era5", 2).when(F.col("source") == "hrrr", 1).otherwise(0), "run_time")
+    best = F.max_by(F.struct("source", "run_time", *TIMELINE), rank).alias("best")
+    return candidates.groupBy("valid_time", "latitude", "longitude").agg(best).select("valid_time", "latitude", "longitude", "best.*")
