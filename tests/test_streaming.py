@@ -70,11 +70,11 @@ def test_closed_days_are_emitted_once_with_counts(spark, tmp_path):
         rows(spark, [("20240301T233000", dt.datetime(2024, 3, 1, 23, 35), i) for i in range(2)])
     )
     day1.write.parquet(src)
-    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src)), out, cp))
+    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src), "2 hours"), out, cp))
     # the second day moves the watermark past the end of the first
     rows(spark, [("20240302T040000", dt.datetime(2024, 3, 2, 4, 5), i) for i in range(2)]).write.parquet(src, mode="append")
-    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src)), out, cp))
+    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src), "2 hours"), out, cp))
     rows(spark, [("20240302T050000", dt.datetime(2024, 3, 2, 5, 5), 0)]).write.parquet(src, mode="append")
-    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src)), out, cp))
+    run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src), "2 hours"), out, cp))
     closed = spark.read.parquet(out).collect()
     assert [(str(r.day), r.snapshots, r.rows) for r in closed] == [("2024-03-01", 2, 5)]
