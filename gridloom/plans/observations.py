@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import finite, speed
@@ -49,39 +49,94 @@ def reanalysis_observations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast errors against reanalysis per source, lead time and quantity, in K and m/s.
+QUANTITIES = ("temperature", "dewpoint", "wind_speed")
 
-    A forecast is compared at its valid time with the reanalysis of the nearest
-    quarter degree; pairs with either side missing are left out.
+
+def _compared(spark: SparkSession, root: str, keys: list[str], how: str) -> DataFrame:
+    """Forecasts by ``keys`` and position, with a column ``<quantity>`` (K, m/s) and ``true_<quantity>`` each.
+
+    The truth is the reanalysis of the same time at the nearest quarter degree.
     """
     fields = {name: fc.GFS_FIELDS[name] for name in ("TMP", "DPT", "U10", "V10")}
     wanted = fc.select_fields(read_table(spark, root, "grib_messages"), fields)
-    forecasts = fc.pivot_fields(wanted, fields, ["source", "run_time", "lead_hours", "valid_time", "latitude", "longitude"])
+    forecasts = fc.pivot_fields(wanted, fields, [*keys, "valid_time", "latitude", "longitude"])
 
     def nearest(degrees: Column) -> Column:
         return F.floor(degrees * 4 + 0.5) / 4
 
     instant = read_table(spark, root, "era5_instant").select("delivery", "valid_time", "latitude", "longitude", "t2m", "d2m", "u10", "v10")
     truth = keep_first_delivery(instant, first_delivery(instant)).select(
-        "valid_time", "latitude", "longitude", finite("t2m").alias("t"), finite("d2m").alias("d"), speed(finite("u10"), finite("v10")).alias("w")
-    )
-    met = forecasts.withColumns({"latitude": nearest(F.col("latitude")), "longitude": nearest(signed_longitude("longitude"))}).join(
-        truth, ["valid_time", "latitude", "longitude"]
+        "valid_time",
+        F.col("latitude").alias("near_latitude"),
+        F.col("longitude").alias("near_longitude"),
+        finite("t2m").alias("true_temperature"),
+        finite("d2m").alias("true_dewpoint"),
+        speed(finite("u10"), finite("v10")).alias("true_wind_speed"),
     )
-    sides = {
-        "temperature": (F.col("TMP"), F.col("t")),
-        "dewpoint": (F.col("DPT"), F.col("d")),
-        "wind_speed": (speed(F.col("U10"), F.col("V10")), F.col("w")),
-    }
-    pairs = met.select(
-        "source", "lead_hours", F.inline(F.array(*(F.struct(F.lit(q).alias("quantity"), (f - t).alias("off")) for q, (f, t) in sides.items())))
+    placed = forecasts.select(
+        *keys,
+        "valid_time",
+        "latitude",
+        "longitude",
+        nearest(F.col("latitude")).alias("near_latitude"),
+        nearest(signed_longitude("longitude")).alias("near_longitude"),
+        F.col("TMP").alias("temperature"),
+        F.col("DPT").alias("dewpoint"),
+        speed(F.col("U10"), F.col("V10")).alias("wind_speed"),
     )
+    return placed.join(truth, ["valid_time", "near_latitude", "near_longitude"], how)
+
+
+def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors against reanalysis per source, lead time and quantity, in K and m/s.
+
+    A forecast is compared at its valid time with the reanalysis of the nearest
+    quarter degree; pairs with either side missing are left out.
+    """
+    met = _compared(spark, root, ["source", "run_time", "lead_hours"], "inner")
+    off = (F.struct(F.lit(q).alias("quantity"), (F.col(q) - F.col(f"true_{q}")).alias("off")) for q in QUANTITIES)
+    pairs = met.select("source", "lead_hours", F.inline(F.array(*off)))
     return pairs.where("off IS NOT NULL").groupBy("source", "lead_hours", "quantity").agg(
         F.count("*").alias("pairs"), F.avg("off").alias("bias"), F.avg(F.abs("off")).alias("mae"), F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse")
     )
 
 
+def corrected_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts less their mean error so far at the same place and lead time, in K and m/s.
+
+    Only errors known when a run started count, those of valid times before it; a
+    forecast without any stays as it is.  A corrected wind speed is never negative.
+
+    Each forecast stands twice on the time line of its place and lead time: at the
+    start of its run, where the errors so far are summed, and at its valid time,
+    where its own error becomes known.  One sorted pass then serves all runs.
+    """
+    forecasts = _compared(spark, root, ["source", "run_time"], "left")
+    off = [F.when(F.col("known"), F.col(q) - F.col(f"true_{q}")).alias(f"off_{q}") for q in QUANTITIES]
+    moments = F.array(*(F.struct(F.col(c).alias("moment"), F.lit(known).alias("known")) for c, known in (("run_time", False), ("valid_time", True))))
+    events = forecasts.withColumn("lead", F.unix_micros("valid_time") - F.unix_micros("run_time")).select("*", F.inline(moments))
+    events = events.select("source", "latitude", "longitude", "lead", "run_time", "valid_time", "moment", "known", *QUANTITIES, *off)
+    # Without a run or valid time there is no lead time, and nothing to learn from or for.
+    events = events.where(~F.col("known") | (F.col("lead").isNotNull() & F.coalesce(*(f"off_{q}" for q in QUANTITIES)).isNotNull()))
+    so_far = (
+        Window.partitionBy("source", "latitude", "longitude", "lead")
+        .orderBy("moment", "known")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    learned = events.select(
+        "*", *(f(f"off_{q}").over(so_far).alias(f"{name}_{q}") for q in QUANTITIES for name, f in (("pairs", F.count), ("bias", F.avg)))
+    )
+    each = (
+        F.struct(F.lit(q).alias("quantity"), F.col(q).alias("forecast"), F.col(f"pairs_{q}").alias("pairs"), F.coalesce(f"bias_{q}", F.lit(0.0)).alias("bias"))
+        for q in QUANTITIES
+    )
+    rows = learned.where(~F.col("known")).select("source", "run_time", "valid_time", "latitude", "longitude", F.inline(F.array(*each)))
+    corrected = F.col("forecast") - F.col("bias")
+    return rows.where("forecast IS NOT NULL").withColumn(
+        "corrected", F.when(F.col("quantity") == "wind_speed", F.greatest(corrected, F.lit(0.0))).otherwise(corrected)
+    )
+
+
 def forecast_observations(spark: SparkSession, root: str) -> DataFrame:
     """Global and regional forecasts per run, valid time and point, unrounded.
 

@@ -23,7 +23,7 @@ def test_forecast_errors(spark, roots):
         assert assert_matches(observations.forecast_verification(spark, root), root, reference_sql("forecast_verification")) > 0
 
 
-@pytest.mark.parametrize("name", ["state_daily_weather", "weather_timeline"])
+@pytest.mark.parametrize("name", ["corrected_forecasts", "state_daily_weather", "weather_timeline"])
 def test_series_built_on_observations(spark, roots, name):
     for root in roots:
         assert assert_matches(getattr(observations, name)(spark, root), root, reference_sql(name)) > 0
