@@ -137,10 +137,16 @@ def concat_time(spark: SparkSession, root: str, first="2024-02-26", last="2024-0
 
 
 def dataset_extent(spark: SparkSession, root: str) -> DataFrame:
-    """Time range, box, distinct times and locations per delivery plus an overall row."""
+    """Time range, box, distinct times and locations per delivery plus an overall row.
+
+    Raw rows are first reduced to the times and the places of each delivery, so that
+    distinct counts multiply only these few.
+    """
     df = read_table(spark, root, "era5_instant")
-    return df.rollup("delivery").agg(
-        F.count("*").alias("rows"),
+    times = df.groupBy("delivery", "valid_time").agg(F.count("*").alias("n"))
+    places = df.groupBy("delivery", "latitude", "longitude").agg(F.lit(0).cast("bigint").alias("n"))
+    return times.unionByName(places, allowMissingColumns=True).rollup("delivery").agg(
+        F.sum("n").alias("rows"),
         F.min("valid_time").alias("first_time"),
         F.max("valid_time").alias("last_time"),
         F.min("latitude").alias("min_latitude"),
@@ -195,7 +201,7 @@ def _merged(spark: SparkSession, root: str, first, last, box) -> DataFrame:
 def era5_daily_gate(spark: SparkSession, root: str, first=None, last=None, box="CONUS") -> DataFrame:
     """Per UTC day with data in [first, last] (default: all days): cells, cells with a
     missing raw value, expected cells (24 x points of the box) and whether the day passes."""
-    return ra.complete_days(_merged(spark, root, first, last, box), ra.RAW_VALUES)
+    return gated_days(spark, root, first, last, box, keep=True)[1]
 
 
 def daily_range(as_of="2024-04-06", first=None, last=None) -> tuple[dt.date, dt.date]:
@@ -221,6 +227,13 @@ def passing_products(merged: DataFrame, gate: DataFrame) -> DataFrame:
     return ra.quantize(passing, F.date_format("valid_time", "yyyyMMdd"))
 
 
+def quarter_products(merged: DataFrame) -> DataFrame:
+    """Coded rows of every calendar quarter with data, one product ``NorthAmerican{year}_Q{n}`` each."""
+    time = F.col("valid_time")
+    name = F.concat(F.lit("NorthAmerican"), F.year(time), F.lit("_Q"), F.quarter(time))
+    return ra.quantize(ra.drop_empty_times(merged, ra.RAW_VALUES), name)
+
+
 def era5_daily_products(
     spark: SparkSession,
     root: str,

@@ -10,18 +10,23 @@ instead of failing the job.
 from __future__ import annotations
 
 import fnmatch
+import hashlib
 import io
 import mmap
+import os
+import shutil
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.sources.pww import _arrow, _files, _files_of
+from gridloom.session import ship_library
+from gridloom.sources import stores
+from gridloom.sources.pww import StoredFile, _arrow, _files, _files_of, _sources
 
 # Member kinds of a reanalysis delivery, found in member names as stepType-<kind>.
 MEMBER_KIND = r"stepType-(instant|accum|max)"
@@ -87,18 +92,19 @@ MEMBERS = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
+UNPACKED = T.StructType([T.StructField("file", T.StringType()) if f.name == "content" else f for f in MEMBERS])
 
 
 # What unpacking a damaged or protected archive or member raises.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError)
 
 
-def _members_of(buf, member_glob: str) -> Iterator[dict]:
-    """Members of one archive, one in memory at a time; an unreadable one gives its error."""
+def _members_of(buf, member_glob: str, unpack: Callable[[zipfile.ZipFile, zipfile.ZipInfo], dict]) -> Iterator[dict]:
+    """Name, size and what ``unpack`` returns for each member of one archive; an unreadable one gives its error."""
     try:
         if buf is None:
             raise OSError("file cannot be opened")
-        z = zipfile.ZipFile(buf if isinstance(buf, mmap.mmap) else io.BytesIO(buf))
+        z = zipfile.ZipFile(buf.file if isinstance(buf, StoredFile) else buf if isinstance(buf, mmap.mmap) else io.BytesIO(buf))
     except UNREADABLE as exc:
         yield {"error": f"{type(exc).__name__}: {exc}"}
         return
@@ -108,22 +114,44 @@ def _members_of(buf, member_glob: str) -> Iterator[dict]:
                 continue
             row = {"member": info.filename, "size": info.file_size}
             try:
-                yield {**row, "content": z.read(info)}
+                yield {**row, **unpack(z, info)}
             except UNREADABLE as exc:
                 yield {**row, "error": f"{type(exc).__name__}: {exc}"}
 
 
-def _members(member_glob: str):
-    schema = _arrow(MEMBERS)
+def _in_memory(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> dict:
+    return {"content": z.read(info)}
+
+
+def _to_file(folder: str):
+    """Copies a member to a file in ``folder``, a block at a time; its place in the archive keeps names apart."""
+
+    def unpack(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> dict:
+        target = f"{folder}/{info.header_offset}-{os.path.basename(info.filename)}"
+        with z.open(info) as member, stores.new_file(target) as out:
+            shutil.copyfileobj(member, out, 1 << 20)
+        return {"file": target}
+
+    return unpack
+
+
+def _members(member_glob: str, schema: T.StructType, out_dir: str | None = None):
+    fields = _arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, buf in _files(batches):
-            for row in _members_of(buf, member_glob):
-                yield pa.RecordBatch.from_pylist([{"path": path, **row}], schema=schema)
+        for path, buf, _, _ in _sources(batches):
+            unpack = _to_file(f"{out_dir}/{hashlib.sha256(path.encode()).hexdigest()[:32]}") if out_dir else _in_memory
+            for row in _members_of(buf, member_glob, unpack):
+                yield pa.RecordBatch.from_pylist([{"path": path, **row}], schema=fields)
 
     return run
 
 
+def _kind() -> Column:
+    kind = F.regexp_extract("member", MEMBER_KIND, 1)
+    return F.when(kind != "", kind).alias("kind")
+
+
 def expand_archives(archives: DataFrame, member_glob: str = "*") -> DataFrame:
     """One row per member of every zip in ``archives`` (``path`` and ``content``, or
     only ``path``) matching ``member_glob``.
@@ -132,6 +160,18 @@ def expand_archives(archives: DataFrame, member_glob: str = "*") -> DataFrame:
     members); a file that is not a readable zip gives one row with ``error``, and
     so does a damaged member, beside the good ones.
     """
-    members = _files_of(archives).mapInArrow(_members(member_glob), MEMBERS)
-    kind = F.regexp_extract("member", MEMBER_KIND, 1)
-    return members.select("path", "member", F.when(kind != "", kind).alias("kind"), "size", "content", "error")
+    members = _files_of(archives).mapInArrow(_members(member_glob, MEMBERS), MEMBERS)
+    return members.select("path", "member", _kind(), "size", "content", "error")
+
+
+def unpack_archives(archives: DataFrame, out_dir: str, member_glob: str = "*") -> DataFrame:
+    """``expand_archives`` for members of any size: each becomes a file below ``out_dir``.
+
+    Members are copied a block at a time, so memory doesn't grow with them.  ``file``
+    takes the place of ``content``; pass it as ``path`` to ``ingest_files``.  ``out_dir``
+    is a folder or URI that every executor reaches.  Reading the result twice unpacks
+    twice, to the same files.
+    """
+    ship_library(archives.sparkSession)
+    members = _files_of(archives).mapInArrow(_members(member_glob, UNPACKED, out_dir.rstrip("/")), UNPACKED)
+    return members.select("path", "member", _kind(), "size", "file", "error")

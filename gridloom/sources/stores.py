@@ -34,18 +34,22 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
     """The file for writing from start to end; it appears when it is complete.
 
     Object stores show an object once its upload has ended.  Elsewhere the file is
-    written beside its place and renamed.
+    written beside its place and renamed.  What a failed block has written is removed.
     """
     store, inside = locate(path)
-    if store.type_name in ("s3", "gcs", "abfs"):
-        with store.open_output_stream(inside) as out:
+    whole = store.type_name in ("s3", "gcs", "abfs")
+    beside = inside if whole else f"{inside}.tmp-{uuid.uuid4().hex}"
+    if not whole:
+        store.create_dir(os.path.dirname(inside) or ".", recursive=True)
+    try:
+        with store.open_output_stream(beside) as out:
             yield out
-        return
-    store.create_dir(os.path.dirname(inside) or ".", recursive=True)
-    beside = f"{inside}.tmp-{uuid.uuid4().hex}"
-    with store.open_output_stream(beside) as out:
-        yield out
-    store.move(beside, inside)
+    except BaseException:
+        if store.get_file_info(beside).type == fs.FileType.File:
+            store.delete_file(beside)
+        raise
+    if not whole:
+        store.move(beside, inside)
 
 
 def file_size(path: str) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -66,3 +67,41 @@ def test_a_damaged_member_is_one_error_row_and_long_errors_stay_whole(spark):
 
     (row,) = ingest.failed_files(ingest.ingest_files(spark.createDataFrame([("a", bytearray(b"a"))], FILES), fail, SCHEMA)).collect()
     assert row.error == "ValueError: " + "e" * 2000
+
+
+def test_members_are_unpacked_to_files_that_decode(spark, tmp_path):
+    archives = tmp_path / "in"
+    archives.mkdir()
+    with zipfile.ZipFile(archives / "a.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("x/stepType-max.nc", b"one")
+        z.writestr("../stepType-max.nc", b"two")
+        z.writestr("bad.nc", b"y" * 1000)
+    data = bytearray((archives / "a.zip").read_bytes())
+    # made up for the test: the last member's compressed bytes are overwritten
+    at = data.index(b"bad.nc") + len("bad.nc")
+    data[at : at + 4] = b"\xff\xff\xff\xff"
+    (archives / "a.zip").write_bytes(data)
+    files = spark.createDataFrame([(f"{archives}/a.zip",), (f"file://{archives}/a.zip",), (f"{archives}/none.zip",)], "path string")
+    out = tmp_path / "out"
+    rows = ingest.unpack_archives(files, f"file://{out}").collect()
+    good = [r for r in rows if r.error is None]
+    assert sorted(r.kind for r in good) == ["max"] * 4 and len(rows) == 7
+    assert sorted(str(p) for p in out.rglob("*") if p.is_file()) == sorted(r.file.removeprefix("file://") for r in good)
+
+    def decode(path: str, content: bytes) -> pa.Table:
+        return pa.table({"station": [content.decode()], "value": [1.0]})
+
+    members = spark.createDataFrame([(r.file,) for r in good], "path string")
+    assert sorted(r.station for r in ingest.ingest_files(members, decode, SCHEMA).collect()) == ["one", "one", "two", "two"]
+
+
+def test_memory_does_not_grow_with_a_member(tmp_path):
+    with zipfile.ZipFile(tmp_path / "big.zip", "w", zipfile.ZIP_DEFLATED) as z, z.open("big.nc", "w") as member:
+        for _ in range(200):
+            member.write(bytes(1 << 20))
+    batch = pa.RecordBatch.from_pylist([{"path": str(tmp_path / "big.zip")}])
+    tracemalloc.start()
+    (row,) = ingest._members("*", ingest.UNPACKED, str(tmp_path / "out"))([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert row["size"][0].as_py() == 200 << 20 and peak < 20 << 20
