@@ -22,6 +22,7 @@ from gridloom.functions.codes import (
 from gridloom.functions.names import ascii_text, from_serial, station_name, to_serial, who_am_i
 from gridloom.operators import reanalysis as ra
 from gridloom.operators import stations
+from gridloom.operators.products import with_product
 from gridloom.session import read_table, stored
 
 
@@ -224,14 +225,12 @@ def passing_products(merged: DataFrame, gate: DataFrame) -> DataFrame:
     """Coded rows of the days that pass the gate, one product ``yyyyMMdd`` per day."""
     passed = gate.filter("passed").select("day")
     passing = merged.join(passed, F.to_date(merged["valid_time"]) == passed["day"], "left_semi")
-    return ra.quantize(passing, F.date_format("valid_time", "yyyyMMdd"))
+    return ra.quantize(with_product(passing, "day"), F.col("product"))
 
 
 def quarter_products(merged: DataFrame) -> DataFrame:
     """Coded rows of every calendar quarter with data, one product ``NorthAmerican{year}_Q{n}`` each."""
-    time = F.col("valid_time")
-    name = F.concat(F.lit("NorthAmerican"), F.year(time), F.lit("_Q"), F.quarter(time))
-    return ra.quantize(ra.drop_empty_times(merged, ra.RAW_VALUES), name)
+    return ra.quantize(with_product(ra.drop_empty_times(merged, ra.RAW_VALUES), "quarter"), F.col("product"))
 
 
 def era5_daily_products(
@@ -305,12 +304,8 @@ def era5_period_pack(
     else:
         year, q = quarter if quarter is not None else midpoint_quarter(spark, root)
         lo, hi = quarter_bounds(year, q)
-    merged = ra.drop_empty_times(_merged(spark, root, lo, hi, box), ra.RAW_VALUES)
-    if custom:
-        span = merged.agg(*(F.date_format(f("valid_time"), "yyyy-MM-dd") for f in (F.min, F.max))).first()
-        if span[0] is None:
-            return ra.quantize(merged, F.lit(None).cast("string"))
-        name = f"{region}_{span[0]}_to_{span[1]}"
-    else:
-        name = f"NorthAmerican{year}_Q{q}"
-    return ra.quantize(merged, F.lit(name))
+    # The merged rows tell which times are empty and, for a custom range, its dates.
+    merged = stored(_merged(spark, root, lo, hi, box), "merged-range")
+    if not custom:
+        return quarter_products(merged)
+    return ra.quantize(with_product(ra.drop_empty_times(merged, ra.RAW_VALUES), "range", region), F.col("product"))
