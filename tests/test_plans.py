@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridloom.plans import archive, catalog, forecast, reanalysis
+from gridloom.operators import reanalysis as ra
+from gridloom.plans import archive, catalog, forecast, reanalysis, repairs
 
 
 @pytest.fixture(autouse=True)
@@ -67,3 +69,25 @@ def test_no_cross_products(spark, sf_mid):
     for df in jobs:
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def cells_broadcast(df) -> list[str]:
+    """The broadcast parts of a plan that hold codes of single cells."""
+    lines = plan(df).splitlines()
+    depth = [len(re.match(r"[\s:|+*-]*", line).group()) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            found += [x for x in lines[i:end] if "c102" in x]
+    return found
+
+
+def test_repair_report_broadcasts_no_cells(spark, tmp_path):
+    at = F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 3600).alias("valid_time")
+    for table, values in (("era5_instant", ra.INSTANT_VALUES), ("era5_accum", ra.ACCUM_VALUES), ("era5_max", ra.MAX_VALUES)):
+        place = [F.lit("a.zip").alias("delivery"), at, F.lit(30.5).alias("latitude"), F.lit(-101.0).alias("longitude")]
+        spark.range(3).select(*place, *(F.lit(280.0).alias(c) for c in values)).write.parquet(str(tmp_path / f"{table}.parquet"))
+    hours = repairs.era5_quarter_repair(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert not cells_broadcast(hours)
+    assert [r.changed for r in hours.collect()] == [0, 0, 0]
