@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.operators import reanalysis as ra
-from gridloom.plans import archive, catalog, forecast, reanalysis, repairs
+from gridloom.plans import archive, catalog, exports, forecast, reanalysis, repairs
 
 
 @pytest.fixture(autouse=True)
@@ -91,3 +91,11 @@ def test_repair_report_broadcasts_no_cells(spark, tmp_path):
     hours = repairs.era5_quarter_repair(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
     assert not cells_broadcast(hours)
     assert [r.changed for r in hours.collect()] == [0, 0, 0]
+
+
+def test_round_trip_broadcasts_no_cells(spark, tmp_path):
+    at = F.timestamp_seconds(F.col("id") * 3600).alias("valid_time")
+    coded = spark.range(3).select(F.lit("p").alias("product"), at, F.lit(30.5).alias("latitude"), F.lit(-101.0).alias("longitude"), F.lit(7).cast("smallint").alias("c102"))
+    figures = exports.round_trip(coded, [102], str(tmp_path))
+    assert not cells_broadcast(figures)
+    assert [(r.present, r.code_sum, r.differing) for r in figures.collect()] == [(3, 21, 0)]
