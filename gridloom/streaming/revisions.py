@@ -22,11 +22,6 @@ ADDED = "model string, day date, checked_at timestamp, snapshots bigint, cells b
 SEEN = "cells binary"
 
 
-def _places(rows: pd.DataFrame) -> np.ndarray:
-    """Longitude and latitude of each row as one number that can be compared."""
-    return rows["longitude"].to_numpy(float) + 1j * rows["latitude"].to_numpy(float)
-
-
 def added_counts(stream: DataFrame, check_hour: int = 2, forget_days: int = 60) -> DataFrame:
     """``(model, day, checked_at, snapshots, cells)``: what newly landed rows add to the checks of their days.
 
@@ -52,30 +47,33 @@ def added_counts(stream: DataFrame, check_hour: int = 2, forget_days: int = 60)
         "landed_at",
         time.alias("time"),
         F.greatest(first_check, next_check).alias("checked_at"),
-        longitude.alias("longitude"),
+        # Without a longitude, a row counts for its snapshot but not as a cell.
+        F.when(sound, longitude).alias("longitude"),
         latitude.alias("latitude"),
-        sound.alias("sound"),
     ).where("time IS NOT NULL")
 
     def count(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(parts).sort_values("checked_at", kind="stable")
+        # Plain arrays: building data frames for each snapshot would cost far more than the counting.
+        columns = zip(*([part[c].to_numpy() for c in ("landed_at", "checked_at", "longitude", "latitude")] for part in parts))
+        landed_at, checked_at, longitude, latitude = (np.concatenate(c) for c in columns)
         known = np.frombuffer(state.get[0], complex) if state.exists else np.zeros(0, complex)
-        cells = rows[rows["sound"]]
-        places, first = np.unique(_places(cells), return_index=True)
+        order = np.argsort(checked_at, kind="stable")
+        cells = order[~np.isnan(longitude[order])]
+        # Longitude and latitude as one number that can be compared.
+        places, first = np.unique(longitude[cells] + 1j * latitude[cells], return_index=True)
         new = ~np.isin(places, known)
-        added = cells["checked_at"].iloc[first[new]].value_counts().to_frame("cells")
-        added["snapshots"] = 0
-        if not state.exists:
-            added = added.reindex(added.index.union([rows["checked_at"].iloc[0]]), fill_value=0)
-            added.loc[rows["checked_at"].iloc[0], "snapshots"] = 1
+        begins = checked_at[order[: 0 if state.exists else 1]]
+        checks, added = np.unique(np.concatenate([begins, checked_at[cells[first[new]]]]), return_counts=True)
+        snapshots = np.isin(checks, begins).astype(int)
         state.update((np.concatenate([known, places[new]]).tobytes(),))
-        last_landed = int(rows["landed_at"].max().timestamp() * 1000)
+        last_landed = int(landed_at.max().astype("datetime64[ms]").astype(int))
         state.setTimeoutTimestamp(max(last_landed, state.getCurrentWatermarkMs()) + forget_days * 86_400_000)
-        day = pd.Timestamp(key[1]).date()
-        yield pd.DataFrame({"model": key[0], "day": day, "checked_at": added.index, "snapshots": added["snapshots"].to_numpy(), "cells": added["cells"].to_numpy()})
+        if len(checks):
+            day = pd.Timestamp(key[1]).date()
+            yield pd.DataFrame({"model": key[0], "day": day, "checked_at": checks, "snapshots": snapshots, "cells": added - snapshots})
 
     return rows.groupBy("model", "time").applyInPandasWithState(count, ADDED, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from gridloom.streaming import revisions
 from gridloom.streaming import snapshots as snap
 
 
@@ -78,3 +79,25 @@ def test_closed_days_are_emitted_once_with_counts(spark, tmp_path):
     run(snap.write_append(snap.close_days(snap.snapshot_stream(spark, src), "2 hours"), out, cp))
     closed = spark.read.parquet(out).collect()
     assert [(str(r.day), r.snapshots, r.rows) for r in closed] == [("2024-03-01", 2, 5)]
+
+
+def test_day_counts_ignore_repeats_and_cells_without_values(spark, tmp_path):
+    src, out, cp = (str(tmp_path / n) for n in ("src", "out", "cp"))
+    day, nan = dt.datetime(2024, 3, 1), float("nan")
+
+    def land(*cells):
+        """Features of one snapshot: hours between its day and the landing, position and field."""
+        url = "https://feed.invalid/products/1D/20240301T000000-01-x.json"
+        data = [(url, None, day + dt.timedelta(hours=h), i, at, ex, 1.0, 5.0) for i, (h, at, ex) in enumerate(cells)]
+        spark.createDataFrame(data, snap.SNAPSHOT_SCHEMA).coalesce(1).write.parquet(src, mode="append")
+        run(snap.write_append(revisions.added_counts(snap.snapshot_stream(spark, src)), out, cp))
+
+    # No cell has values yet, but the snapshot is there.
+    land((1, [0.0, 30.0], None), (1, [nan, 30.0], 1.0), (1, None, 1.0), (1, [1.0], 1.0))
+    # The later of two equal cells comes first; 0.0 and -0.0 are one place.
+    land((30, [0.0, 30.0], 1.0), (3, [-0.0, 30.0], 2.0), (30, [1.0, 30.0], nan), (30, [2.0, 30.0], 1.0))
+    # Only a repeat.
+    land((31, [2.0, 30.0], 1.0))
+    found = revisions.day_revisions(spark.read.schema(revisions.ADDED).parquet(out)).orderBy("revision").collect()
+    first, second = dt.datetime(2024, 3, 2, 2), dt.datetime(2024, 3, 3, 2)
+    assert [tuple(r) for r in found] == [(None, day.date(), 1, first, 1, 1), (None, day.date(), 2, second, 1, 2)]
