Storms compute the strong cells of a field once

Symptom: efield_storms shuffled 51 MB for a table of 4 MB and read that table twice.
Evidence: The plan removed repeats and resolved cells twice over the whole field, once to find the times of storms and once to describe them.
Fix: Cells that reach the threshold are stored once; both steps read these instead of the field.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 292 -> 217 s, shuffle 0.64 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 151 -> 75 MB; at 6 GB of input CPU 1094 -> 503 s, shuffle 3.75 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 349 -> 226 s, shuffle 0.64 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.codes import finite
 from gridloom.functions.names import snapshot_time
+from gridloom.session import stored
 
 CELL = ["product", "valid_time", "latitude", "longitude"]
 
@@ -210,7 +211,9 @@ def storms(cleaned: DataFrame, threshold: float = 200.0, pause_hours: float = 2.
     """
     cells = resolve_cells(cleaned, ["model", "valid_time", "longitude", "latitude"])
     ex, ey = F.col("ex").cast("double"), F.col("ey").cast("double")
-    strong = cells.withColumn("strength", F.sqrt(ex * ex + ey * ey)).where(F.col("strength") >= threshold)
+    strong = cells.select("model", "valid_time", "longitude", "latitude", F.sqrt(ex * ex + ey * ey).alias("strength")).where(F.col("strength") >= threshold)
+    # Storms are found from the times of these cells and described by the cells, so these are stored once.
+    strong = stored(strong, "strong-cells")
     # One row per strong snapshot, of which a model has 48 a day at most.
     in_order = Window.partitionBy("model").orderBy("valid_time")
     gap = F.unix_seconds("valid_time") - F.unix_seconds(F.lag("valid_time").over(in_order))

@@ -59,3 +59,13 @@ def test_daily_field_job_writes_one_b3d_per_product(spark, sf_mid, tmp_path):
     import os
 
     assert sorted(os.listdir(f"{out}/b3d")) == sorted(f"{p}.b3d" for p in products)
+
+
+def test_storms_compute_the_strong_cells_once(spark):
+    at = "https://feed.invalid/products/1D/20240301T000000-01-x.json"
+    rows = [feature(at, 0, -100.0, 30.0, 300.0, 0.0), feature(at, 1, -99.5, 30.0, 0.0, 250.0), feature(at, 2, -99.0, 30.0, 100.0, 0.0)]
+    found = ef.storms(ef.clean(spark.createDataFrame(rows)))
+    # What follows the strong cells reads them from where they are stored, not from the field.
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+    (storm,) = found.collect()
+    assert (storm.snapshots, storm.points, storm.peak, storm.longitude) == (1, 2, 300.0, -100.0)
