@@ -56,8 +56,11 @@ def _issue() -> Column:
 def resolve_cells(cleaned: DataFrame, keys: list[str] = CELL) -> DataFrame:
     """One value per product, time and point: the row from the URL that sorts last wins
     (a reissued snapshot replaces the first issue), then the last feature in it."""
-    value = F.struct("ex", "ey", F.col("distance_nearest_station").alias("near"))
-    cells = cleaned.groupBy(*keys).agg(F.max_by(value, _issue()).alias("v"))
+    # Repeats don't change a maximum, so Spark leaves out a removal of repeats right before it, with its shuffle.
+    # That removal turns -0.0 into 0.0; adding 0.0 does the same.
+    names = {"ex": "ex", "ey": "ey", "distance_nearest_station": "near"}
+    values = [(F.col(c) + F.lit(0).cast("float")).alias(name) for c, name in names.items()]
+    cells = cleaned.groupBy(*keys).agg(F.max(F.struct("url", "feature_index", *values)).alias("v"))
     return cells.select(*keys, "v.ex", "v.ey", "v.near")
 
 

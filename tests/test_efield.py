@@ -69,3 +69,17 @@ def test_storms_compute_the_strong_cells_once(spark):
     assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
     (storm,) = found.collect()
     assert (storm.snapshots, storm.points, storm.peak, storm.longitude) == (1, 2, 300.0, -100.0)
+
+
+def test_cells_of_cleaned_rows_need_one_shuffle(spark):
+    first, reissue = (f"https://feed.invalid/products/1D/20240301T000000-0{i}-x.json" for i in (1, 2))
+    rows = [
+        feature(first, 0, -100.0, 30.0, 300.0, 0.0),
+        feature(first, 0, -100.0, 30.0, 300.0, 0.0),  # exact repeat
+        feature(first, 1, -99.5, 30.0, 900.0, 0.0),
+        feature(reissue, 1, -99.5, 30.0, -0.0, 250.0),  # wins, though it is weaker
+        feature(first, None, -99.0, 30.0, 100.0, 0.0),
+    ]
+    cells = ef.resolve_cells(ef.clean(spark.createDataFrame(rows)))
+    assert cells._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.longitude, str(r.ex), r.ey) for r in cells.collect()) == [(-100.0, "300.0", 0.0), (-99.5, "0.0", 250.0), (-99.0, "100.0", 0.0)]
